@@ -79,12 +79,17 @@ def word_pieces_udf(spark, vocab: dict[str, int]):
 
 
 def encode_column(pieces_per_word: Column, label_ids: Column | None, max_length: int = rules.MAX_SEQUENCE) -> Column:
-    """struct(input_ids, word_idx, labels) with [CLS] ... [SEP], truncated to max_length."""
-    flat = F.flatten(F.transform(pieces_per_word, lambda p, i: F.transform(
-        p, lambda x, j: F.struct(
+    """Array of (piece_id, word_idx, label) with [CLS] ... [SEP], truncated to max_length.
+
+    Word pieces and word labels are zipped once, so each piece reads its word's
+    label from the zipped element instead of indexing an array per piece.
+    """
+    labels = label_ids if label_ids is not None else F.transform(pieces_per_word, lambda p: F.lit(None).cast("int"))
+    zipped = F.arrays_zip(pieces_per_word.alias("pieces"), labels.alias("label"))
+    flat = F.flatten(F.transform(zipped, lambda z, i: F.transform(
+        z["pieces"], lambda x, j: F.struct(
             x.alias("piece_id"), i.alias("word_idx"),
-            (F.when(j == 0, F.element_at(label_ids, i + 1)).otherwise(F.lit(rules.IGNORE_LABEL))
-             if label_ids is not None else F.lit(None).cast("int")).alias("label"),
+            F.when(j == 0, z["label"]).otherwise(F.lit(rules.IGNORE_LABEL)).alias("label"),
         ))))
     body = F.slice(flat, 1, max_length - 2)
     cls = F.struct(F.lit(rules.CLS_ID).alias("piece_id"), F.lit(None).cast("int").alias("word_idx"),

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from spanlens.functions import rules
 from spanlens.operators import cleaning, dataset, extraction, metrics, tagger
 from spanlens.plans import corpus as corpus_plan
+from spanlens.session import checkpoint_root
 from spanlens.sources import corpus_json, pubtator
 
 BIO_SCHEMA = T.StructType([
@@ -44,15 +45,26 @@ class TrainingFrames:
     class_weights: DataFrame
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    Several downstream plans read the same cleaned corpus and training set; reading a
+    reliable checkpoint runs the cleaning once and lets a lost executor recompute
+    from the checkpoint rather than from the raw corpus.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def training_frames(blocks: DataFrame, clean: DataFrame | None = None) -> TrainingFrames:
     """The training-set plan over a block table (or an already cleaned corpus)."""
     if clean is None:
-        clean = corpus_plan.clean_corpus(blocks)
+        clean = materialize(corpus_plan.clean_corpus(blocks))
     doc_tokens = cleaning.document_tokens(clean.select("block_id", "text"))
     split = dataset.stratified_split(dataset.dominant_label(clean))
-    sequences = dataset.bio_sequences(clean, doc_tokens)
-    training_set = split.select("block_id", "split").join(sequences, "block_id").select(
-        "split", "block_id", "tokens", "ner_tags")
+    sequences = materialize(dataset.bio_sequences(clean, doc_tokens))
+    training_set = materialize(split.select("block_id", "split").join(sequences, "block_id").select(
+        "split", "block_id", "tokens", "ner_tags"))
     weights = dataset.class_weights(dataset.class_distribution(clean))
     return TrainingFrames(clean, doc_tokens, split, sequences, training_set, weights)
 
