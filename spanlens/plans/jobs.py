@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlens.functions import rules
-from spanlens.functions.text import assemble_text
+from spanlens.functions.text import assemble_text as assemble_text_column
 from spanlens.operators import cleaning, dataset, extraction, matching, metrics, subwords
 from spanlens.plans import corpus as corpus_plan
 from spanlens.plans import training
@@ -342,11 +342,7 @@ def decode_articles(spark, root):
 
 def assemble_text(spark, root):
     d = decode_articles(spark, root)
-    return d.select("partition", "offset", "pmid", assemble_text_col(d).alias("text"))
-
-
-def assemble_text_col(decoded):
-    return assemble_text(F.col("title"), F.col("abstract"))
+    return d.select("partition", "offset", "pmid", assemble_text_column(F.col("title"), F.col("abstract")).alias("text"))
 
 
 def flatten_entities(spark, root):
