@@ -168,3 +168,34 @@ def best_checkpoint(history: DataFrame) -> DataFrame:
     ok = history.filter(F.col("eval_loss").isNotNull() & ~F.isnan("eval_loss"))
     best = ok.groupBy("run_id").agg(F.min(F.struct("eval_loss", "step", "epoch", "eval_f1")).alias("b"))
     return best.select("run_id", "b.step", "b.epoch", "b.eval_loss", "b.eval_f1")
+
+
+# Reference SQL (DuckDB) for the trainer-log and prediction queries, over the tables as views.
+TAG_LIST_SQL = "[" + ", ".join(f"'{t}'" for t in rules.tag_list()) + "]"
+
+EVAL_HISTORY_SQL = """
+SELECT run_id, step, epoch, eval_loss, eval_precision, eval_recall, eval_f1, eval_accuracy
+FROM training_log WHERE eval_loss IS NOT NULL
+"""
+
+TRAIN_LOSS_HISTORY_SQL = """
+SELECT run_id, step, epoch, loss FROM training_log WHERE loss IS NOT NULL
+"""
+
+BEST_CHECKPOINT_SQL = """
+SELECT run_id, step, epoch, eval_loss, eval_f1 FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY eval_loss, step, epoch, eval_f1) AS rn
+  FROM training_log WHERE eval_loss IS NOT NULL AND NOT isnan(eval_loss))
+WHERE rn = 1
+"""
+
+DECODE_PREDICTIONS_SQL = f"""
+SELECT example_id, position, {TAG_LIST_SQL}[label_id + 1] AS gold,
+       {TAG_LIST_SQL}[list_position(logits, list_max(logits))] AS pred
+FROM eval_positions WHERE label_id <> -100
+"""
+
+TOKEN_ACCURACY_SQL = f"""
+SELECT coalesce(avg(CASE WHEN gold = pred THEN 1.0 ELSE 0.0 END), 0.0) AS accuracy, count(*) AS n
+FROM ({DECODE_PREDICTIONS_SQL})
+"""

@@ -1,3 +1,17 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, over the tables as views."""
+"""Reference SQL (DuckDB dialect) for queries whose result SQL states exactly.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement reads the tables as views named after them.
+"""
+
+from spanlens.operators import extraction, metrics
+
+ORACLE_SQL: dict[str, str] = {
+    "eval_history": metrics.EVAL_HISTORY_SQL,
+    "train_loss_history": metrics.TRAIN_LOSS_HISTORY_SQL,
+    "best_checkpoint": metrics.BEST_CHECKPOINT_SQL,
+    "decode_predictions": metrics.DECODE_PREDICTIONS_SQL,
+    "token_accuracy": metrics.TOKEN_ACCURACY_SQL,
+    "filter_blank_text": extraction.FILTER_BLANK_TEXT_SQL,
+    "group_entities": extraction.GROUP_ENTITIES_SQL,
+    "extraction_summary": extraction.EXTRACTION_SUMMARY_SQL,
+}
