@@ -9,10 +9,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "spanlens",
-                  extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, Arrow, no UI."""
+                  extra: dict | None = None, driver_memory: str = "16g") -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE, Arrow, no UI.
+
+    In local mode the driver JVM runs every task, so its heap is the memory knob.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
