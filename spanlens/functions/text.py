@@ -61,9 +61,15 @@ def _tokens_udf(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"token": tok_col, "start": start_col, "end": end_col})
 
 
+# Declared non-deterministic only so the optimizer neither copies the call into
+# pushed-down filters nor inlines it into several projections: each text is
+# tokenised once per plan. The function itself is a pure function of the text.
+_tokens_once = _tokens_udf.asNondeterministic()
+
+
 def token_arrays(text: Column) -> Column:
     """Struct of three parallel arrays ``token``, ``start``, ``end`` for a text column."""
-    return _tokens_udf(text)
+    return _tokens_once(text)
 
 
 def token_structs(text: Column) -> Column:
