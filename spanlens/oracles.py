@@ -4,6 +4,7 @@ Each statement reads the tables as views named after them.
 """
 
 from spanlens.operators import extraction, metrics
+from spanlens.sources import dictionary, pubtator
 
 ORACLE_SQL: dict[str, str] = {
     "eval_history": metrics.EVAL_HISTORY_SQL,
@@ -14,4 +15,6 @@ ORACLE_SQL: dict[str, str] = {
     "filter_blank_text": extraction.FILTER_BLANK_TEXT_SQL,
     "group_entities": extraction.GROUP_ENTITIES_SQL,
     "extraction_summary": extraction.EXTRACTION_SUMMARY_SQL,
+    "dictionary_load": dictionary.DICTIONARY_LOAD_SQL,
+    "pubtator_documents": pubtator.PUBTATOR_DOCUMENTS_SQL,
 }

@@ -26,3 +26,12 @@ def dictionary_load(lines: DataFrame, entity_type: str = rules.DICTIONARY_TYPE)
 def read_dictionary_text(spark: SparkSession, path: str, entity_type: str = rules.DICTIONARY_TYPE) -> DataFrame:
     """Load a plain-text dictionary file (one phrase per line)."""
     return dictionary_load(spark.read.text(path).select(F.col("value").alias("line")), entity_type)
+
+
+# Reference SQL (DuckDB) for dictionary loading, over dictionary_lines as a view.
+DICTIONARY_LOAD_SQL = r"""
+SELECT DISTINCT array_to_string(list_transform(t, lambda x: lower(x)), ' ') AS term,
+       CAST(len(t) AS INTEGER) AS n_tokens, 'ENTITY' AS type
+FROM (SELECT regexp_extract_all(line, '[\pL\pM\pN]+|[^ \t\r\n]') AS t FROM dictionary_lines)
+WHERE len(t) > 0
+"""

@@ -122,3 +122,20 @@ def pubtator_mentions(blocks: DataFrame) -> DataFrame:
         )
         .filter(F.col("start").isNotNull() & F.col("end").isNotNull())
     )
+
+
+# Reference SQL (DuckDB) for block parsing, over pubtator_blocks as a view.
+PUBTATOR_DOCUMENTS_SQL = r"""
+WITH b AS (
+  SELECT block_id, string_split(regexp_replace(replace(block, chr(13) || chr(10), chr(10)),
+                                               '^\s+|\s+$', '', 'g'), chr(10)) AS lines
+  FROM pubtator_blocks),
+k AS (SELECT block_id, lines[1] AS l1, lines[2] AS l2 FROM b WHERE len(lines) >= 2),
+d AS (
+  SELECT block_id,
+         CASE WHEN instr(l1, '|t|') > 0 THEN substr(l1, 1, instr(l1, '|t|') - 1) ELSE l1 END AS pmid,
+         CASE WHEN instr(l1, '|t|') > 0 THEN substr(l1, instr(l1, '|t|') + 3) ELSE '' END AS title,
+         CASE WHEN instr(l2, '|a|') > 0 THEN substr(l2, instr(l2, '|a|') + 3) ELSE '' END AS abstract
+  FROM k)
+SELECT block_id, pmid, title, abstract, title || ' ' || abstract AS text FROM d
+"""

@@ -9,7 +9,8 @@ import pytest
 from spanlens.oracles import ORACLE_SQL
 from spanlens.plans import jobs
 
-TABLES = ["eval_positions", "training_log", "inference_docs", "token_predictions"]
+TABLES = ["eval_positions", "training_log", "inference_docs", "token_predictions", "dictionary_lines",
+          "pubtator_blocks"]
 
 
 def _norm(v):
