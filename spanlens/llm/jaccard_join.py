@@ -5,10 +5,10 @@ from then on. Shingles are ordered from rare to frequent. Two sets that are simi
 enough share a shingle among the first ones of each, so only these are indexed. The
 search then has two parts:
 
-1. Sets are grouped by their most widely shared indexed shingle. Within groups of
-   bounded size, a T-occurrence search (DivideSkip) over inverted lists finds links:
-   short lists are merged, and only what can still reach the overlap is looked up in
-   the long lists. Sets already connected aren't compared again.
+1. Where many sets share an indexed shingle, they are searched in groups of bounded
+   size. A T-occurrence search (DivideSkip) over inverted lists finds links: short
+   lists are merged, and only what can still reach the overlap is looked up in the
+   long lists. Sets already connected aren't compared again.
 2. Pairs that share indexed shingles but are still in different components are
    counted, and those whose count can reach the overlap are compared in full.
 
@@ -22,7 +22,7 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanlens.llm.components import components
@@ -32,6 +32,7 @@ from spanlens.llm.words import shingles, words
 ORDER_SAMPLE_ROWS = 20_000
 ORDER_SHINGLES = 300_000
 BLOCK_SETS = 1000
+CROWDED = 8
 BROADCAST_ROWS = 1_000_000
 
 
@@ -183,16 +184,24 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = stored(shingle_sets(docs, "text", size, percent), "shingle-sets")
     distinct = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-    postings = sets.select(F.explode("index").alias("shingle"), "set_id", F.col("n_shingles").alias("n"))
-    shared = postings.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("users"))
-    postings = stored(postings.join(shared.where("low != high").select("shingle", "users"), "shingle").distinct(), "shared-shingles")
-
-    home = postings.groupBy("set_id").agg(F.max(F.struct("users", "shingle")).alias("home")).select("set_id", "home.shingle")
-    crowd = home.groupBy("shingle").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("parts"))
-    home = home.join(crowd, "shingle").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts"))).drop("parts")
-    whole = stored(full_sets(docs, distinct.drop("n").join(home, "set_id"), "text", size), "full-sets")
-    links = stored(whole.groupBy("shingle", "part").applyInPandas(_block_links(percent), "a long, b long"), "links")
-    links = stored(links.union(_links_between(postings, components(links), whole, percent)), "links")
+    same = Window.partitionBy("shingle")
+    postings = sets.select(F.explode("index").alias("shingle"), "set_id", F.col("n_shingles").alias("n")).select(
+        "*", F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high"), F.count("*").over(same).alias("users"))
+    postings = stored(postings.where("low != high").drop("low", "high").distinct(), "shared-shingles")
+
+    # Two of its widely shared shingles put a set next to most of its copies.
+    home = postings.where(F.col("users") >= CROWDED).groupBy("set_id").agg(
+        F.max(F.struct("users", "shingle"))["shingle"].alias("widest"), F.max("shingle").alias("last"))
+    home = home.select("set_id", F.explode(F.array_distinct(F.array("widest", "last"))).alias("shingle"))
+    crowd = home.groupBy("shingle").agg(F.count("*").alias("members")).where(F.col("members") >= CROWDED)
+    home = home.join(crowd, "shingle").withColumn("part", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("members") / BLOCK_SETS))).drop("members")
+    blocks = full_sets(docs, distinct.drop("n").join(home, "set_id"), "text", size)
+    links = stored(blocks.groupBy("shingle", "part").applyInPandas(_block_links(percent), "a long, b long"), "links")
+
+    pairs = stored(_open_pairs(postings, components(links), percent), "open-pairs")
+    ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    whole = stored(full_sets(docs, distinct.drop("n").join(ends, "set_id"), "text", size), "full-sets")
+    links = stored(links.union(_similar_pairs(pairs, whole, percent)), "links")
 
     grouped = distinct.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set_id"))
@@ -201,8 +210,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return sets.join(by_set, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _links_between(postings: DataFrame, joined: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
-    """Links between sets that share indexed shingles but are in different components so far."""
+def _open_pairs(postings: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    """Pairs in different components so far that share enough indexed shingles to be similar."""
     postings = postings.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     sizes = postings.groupBy("shingle", "component").agg(F.count("*").alias("members"))
     main = sizes.groupBy("shingle").agg(F.max(F.struct("members", "component"))["component"].alias("main"), F.count("*").alias("components"))
@@ -219,9 +228,13 @@ def _links_between(postings: DataFrame, joined: DataFrame, whole: DataFrame, per
     # Beyond its indexed shingles a set can share at most the rest.
     rest = F.greatest(F.ceil(F.col("n_a") * percent / 100), F.ceil(F.col("n_b") * percent / 100)) - 1
     enough = (100 + percent) * (F.col("met") + rest) >= percent * (F.col("n_a") + F.col("n_b"))
-    full = whole.select("set_id", "shingles")
-    pairs = (pairs.where(enough).select("a", "b").join(full.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
-             .join(full.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b"))
+    return pairs.where(enough).select("a", "b")
+
+
+def _similar_pairs(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar."""
+    pairs = (pairs.join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
+             .join(whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b"))
 
     def compare(batches):
         for batch in batches:
