@@ -26,7 +26,7 @@ SINGLE_WORDS = 512
 ENDINGS = 511
 UNITS = SINGLE_WORDS + ENDINGS + 1
 END_UNIT = UNITS - 1
-COMMON_WORDS = 500_000
+COMMON_WORDS = 250_000
 MERGE_AT = 4_000_000
 ADDED = 0.1
 
