@@ -194,7 +194,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.max(F.struct("users", "shingle"))["shingle"].alias("widest"), F.max("shingle").alias("last"))
     home = home.select("set_id", F.explode(F.array_distinct(F.array("widest", "last"))).alias("shingle"))
     crowd = home.groupBy("shingle").agg(F.count("*").alias("members")).where(F.col("members") >= CROWDED)
-    home = home.join(crowd, "shingle").withColumn("part", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("members") / BLOCK_SETS))).drop("members")
+    home = home.join(crowd, "shingle").withColumn("part", F.pmod(F.xxhash64("set_id", "shingle"), F.ceil(F.col("members") / BLOCK_SETS))).drop("members")
     blocks = full_sets(docs, distinct.drop("n").join(home, "set_id"), "text", size)
     links = stored(blocks.groupBy("shingle", "part").applyInPandas(_block_links(percent), "a long, b long"), "links")
 
