@@ -133,6 +133,15 @@ def entities_per_article(stamped: DataFrame) -> DataFrame:
     )
 
 
+def entity_index(articles: DataFrame, terms: DataFrame) -> DataFrame:
+    """Articles (unique pmid, title, abstract) with their dictionary matches as one list, empty without a match."""
+    found = match_dictionary(assemble_articles(articles), terms, ["pmid"]).groupBy("pmid").agg(F.collect_list(F.struct(
+        F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"),
+        F.col("match_text").alias("text"), F.col("match_type").alias("type"))).alias("found"))
+    entities = F.transform(F.array_sort(F.coalesce("found", F.array())), lambda m: F.struct(m["text"].alias("text"), m["type"].alias("type"), m["start"].alias("start"), m["end"].alias("end")))
+    return articles.join(found, "pmid", "left").select("pmid", "title", "abstract", entities.alias("extracted_entities"))
+
+
 def encode_enriched(per_article: DataFrame) -> DataFrame:
     """Keyed JSON messages: key = pmid bytes, value = JSON of all five columns, nulls left out."""
     value = F.to_json(F.struct("pmid", "title", "abstract", "extracted_entities", "timestamp"))

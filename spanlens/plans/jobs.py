@@ -192,15 +192,15 @@ def split_load(spark, root):
     return training.split_load(spark, {s: f"{out}/bio/{s}" for s in rules.SPLITS})
 
 
-def _encoded(spark, root):
+def _encoded(spark, root, labelled=True):
     t = training.training_frames(_blocks(spark, root))
-    labels = training.collect_labels(dataset.label_vocabulary(t.training_set))
+    labels = training.collect_labels(dataset.label_vocabulary(t.training_set)) if labelled else None
     vocab = table(spark, root, "wordpiece_vocab")
     return subwords.encode_examples(t.training_set, vocab, labels)
 
 
 def subword_encode(spark, root):
-    return subwords.subword_positions(_encoded(spark, root)).select("block_id", "piece_idx", "piece_id", "word_idx")
+    return subwords.subword_positions(_encoded(spark, root, labelled=False)).select("block_id", "piece_idx", "piece_id", "word_idx")
 
 
 def align_subword_labels(spark, root):
@@ -265,6 +265,21 @@ def train_tagger(spark, root):
     return training.train_tagger_job(spark, f"{root.rstrip('/')}/pubtator_blocks.parquet", out).validation
 
 
+def tagger_validation_metrics(spark, root):
+    """The validation metrics that a training run writes next to its model, read back."""
+    out = work_dir(spark, "tagger_validation_metrics")
+    training.train_tagger_job(spark, f"{root.rstrip('/')}/pubtator_blocks.parquet", out)
+    kinds = {"precision": "double", "recall": "double", "f1": "double", "accuracy": "double",
+             "n_gold": "long", "n_pred": "long", "n_correct": "long", "n_tokens": "long"}
+    return spark.read.schema(", ".join(f"{c} {k}" for c, k in kinds.items())).json(f"{out}/metrics")
+
+
+def latest_article_entities(spark, root):
+    """The current entity index of the article topic: each article once, in its latest version."""
+    envelopes = messages.read_envelopes(spark, f"{root.rstrip('/')}/article_messages.parquet")
+    return matching.entity_index(messages.latest_articles(envelopes), load_terms(table(spark, root, "dictionary_lines")))
+
+
 def model_roundtrip(spark, root):
     out = work_dir(spark, "model_roundtrip")
     return training.model_roundtrip_job(spark, f"{root.rstrip('/')}/pubtator_blocks.parquet", out)

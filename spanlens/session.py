@@ -8,16 +8,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "spanlens",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "spanlens",
                   extra: dict | None = None, driver_memory: str = "16g") -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE, Arrow, no UI.
 
-    In local mode the driver JVM runs every task, so its heap is the memory knob.
+    In local mode the driver JVM runs every task, so its heap is the memory knob. The
+    number of shuffle partitions is left to the cluster's settings unless given; a
+    local session takes 8.
     """
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.driver.memory", driver_memory)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -26,6 +29,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

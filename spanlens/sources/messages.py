@@ -11,7 +11,7 @@ the classpath).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,21 +36,34 @@ def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
+def article_columns() -> list[Column]:
+    """pmid (from the key), title and abstract (from the JSON value) of an envelope.
+
+    The value has to be one complete JSON object. It is parsed as the only element of
+    an array, since a lone object's parser ignores whatever follows the object.
+    """
+    body = F.btrim(F.col("value").cast("string"), F.lit(" \t\n\r"))
+    body = F.when(body.startswith("{") & body.endswith("}"), F.concat(F.lit("["), body, F.lit("]")))
+    payload = F.from_json(body, T.ArrayType(ARTICLE_PAYLOAD), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    payload = F.when(F.size(payload) == 1, payload[0])
+    return [F.col("key").cast("string").alias("pmid"), payload["title"].alias("title"), payload["abstract"].alias("abstract")]
+
+
 def decode_articles(envelopes: DataFrame) -> DataFrame:
     """partition, offset, pmid (from the key), title and abstract (from the JSON value).
 
     A null, empty or malformed value gives null title and abstract but keeps its row.
     The JSON's own pmid is ignored.
     """
-    raw = F.col("value").cast("string")
-    body = F.when(F.trim(raw).startswith("{") & F.trim(raw).endswith("}"), raw)
-    payload = F.from_json(body, ARTICLE_PAYLOAD, {"mode": "PERMISSIVE"})
-    return envelopes.select(
-        "partition", "offset",
-        F.col("key").cast("string").alias("pmid"),
-        payload["title"].alias("title"),
-        payload["abstract"].alias("abstract"),
-    )
+    return envelopes.select("partition", "offset", *article_columns())
+
+
+def latest_articles(envelopes: DataFrame) -> DataFrame:
+    """The latest message of each pmid; messages without pmid, or with neither title nor abstract, don't count."""
+    order = F.struct("timestamp", "offset", "partition", "topic")
+    articles = envelopes.select(order.alias("at"), *article_columns())
+    articles = articles.where("pmid is not null and (title is not null or abstract is not null)")
+    return articles.groupBy("pmid").agg(F.max_by(F.struct("title", "abstract"), "at").alias("last")).select("pmid", "last.title", "last.abstract")
 
 
 def _publish(messages: DataFrame, sink: str, topic: str | None, bootstrap_servers: str | None) -> None:

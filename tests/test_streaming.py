@@ -46,9 +46,9 @@ def test_service_restart_neither_loses_nor_doubles(spark, data_root):
                                 f"{base}/ck/archive")
     first, rest = env.filter(F.col("partition") < 3), env.filter(F.col("partition") >= 3)
     enrich.publish_envelopes(first, paths.topic, segments=2)
-    enrich.run_service(spark, paths, terms)
+    enrich.run_service(spark, paths, terms, "availableNow")
     enrich.publish_envelopes(rest, paths.topic, segments=2)
-    enrich.run_service(spark, paths, terms)
+    enrich.run_service(spark, paths, terms, "availableNow")
     archive = enrich.read_archive(spark, paths.archive)
     batch = matching.flatten_entities(messages.decode_articles(env), terms)
     cols = ["pmid", "title", "abstract", "entity_text"]
