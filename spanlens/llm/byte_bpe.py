@@ -21,7 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEMO_ENTRIES = 600_000
+from spanlens.llm.words import sliced
+
+MEMO_ENTRIES = 300_000
 # White space of the split pattern (the Unicode property White_Space).
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
@@ -73,7 +75,7 @@ class ByteBpe:
         self.offsets = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(self.tokens[r] for r in sorted(self.tokens)), np.uint8)
         self.split = lru_cache(maxsize=None)(self._split)
-        self.fits = lru_cache(maxsize=1 << 19)(self._fits)
+        self.fits = lru_cache(maxsize=1 << 18)(self._fits)
         self.piece = _Memo(self._encode_piece)
         self.spaced = _Memo(self._encode_spaced)
         self.gap = re.compile(f" (?=[^{SPACE}])")
@@ -183,7 +185,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", keep_ids: bool = T
 
     def run(batches):
         bpe = _encoder(shared.value)
-        for batch in batches:
+        for batch in sliced(batches):
             ids = [bpe.encode(t or "") for t in batch.column(batch.schema.get_field_index(text)).to_pylist()]
             columns = [pa.array([len(x) // 4 for x in ids], pa.int64()),
                        pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.llm.storage import stored
-from spanlens.llm.words import Words, is_space, mix, words
+from spanlens.llm.words import is_space, mix, sliced, words, Words
 
 END = np.int64(-1)
 SINGLE_WORDS = 512
@@ -82,7 +82,7 @@ def word_counts(texts: DataFrame, text: str) -> DataFrame:
 
     def count(batches):
         parts, size, texts = [], 0, 0
-        for batch in batches:
+        for batch in sliced(batches):
             texts += batch.num_rows
             for found in words(batch.column(0)):
                 word, first, n = np.unique(found.hashes.view(np.int64), return_index=True, return_counts=True)
@@ -105,7 +105,7 @@ def _bigrams(texts: DataFrame, text: str, single: np.ndarray, single_unit: np.nd
     """How often each unit follows each other unit, over all texts."""
     def count(batches):
         total = np.zeros(UNITS * UNITS, np.int64)
-        for batch in batches:
+        for batch in sliced(batches):
             for found in words(batch.column(0)):
                 units = np.concatenate([[END_UNIT], _units(found, single, single_unit)])
                 total += np.bincount(units[:-1] * UNITS + units[1:], minlength=len(total))
@@ -222,7 +222,7 @@ def score(docs: DataFrame, model: ClassModel, text: str = "text") -> DataFrame:
 
     def run(batches):
         common, common_log, single, single_unit, unit_class, factor = shared.value
-        for batch in batches:
+        for batch in sliced(batches):
             parts = []
             for found in words(batch.column(batch.schema.get_field_index(text))):
                 classes = unit_class[_units(found, single, single_unit)]

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.llm.words import sliced
+
 WINDOW = 10
 MAX_BLOCK_CHARS = 64 << 20
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -100,7 +102,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     def scanner(shared):
         def run(batches):
             matcher = _automaton(shared.value, window)
-            for batch in batches:
+            for batch in sliced(batches):
                 counts, words, items, spans = [], [], [], []
                 texts = batch.column(batch.schema.get_field_index(text)).cast(pa.binary()).to_pylist()
                 earlier = zip(batch.column(kept + 1).to_pylist(), batch.column(kept + 2).to_pylist())

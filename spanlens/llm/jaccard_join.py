@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from spanlens.llm.components import components
 from spanlens.llm.storage import stored
-from spanlens.llm.words import shingles, words
+from spanlens.llm.words import shingles, sliced, words
 
 ORDER_SAMPLE_ROWS = 20_000
 ORDER_SHINGLES = 300_000
@@ -51,7 +51,7 @@ def frequent_shingles(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray
         docs = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(ORDER_SAMPLE_ROWS / total * 1_000_000))
 
     def count(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             found = [s for w in words(batch.column(0)) for s in shingles(w, size)]
             if found:
                 value, n = np.unique(np.concatenate(found), return_counts=True)
@@ -88,7 +88,7 @@ def shingle_sets(docs: DataFrame, text: str, size: int, percent: int) -> DataFra
 
     def run(batches):
         met: set[int] = set()
-        for batch in batches:
+        for batch in sliced(batches):
             set_ids, sizes, index = [], [], []
             for found in words(batch.column(1)):
                 for own in shingles(found, size):
@@ -162,7 +162,7 @@ def full_sets(docs: DataFrame, wanted: DataFrame, text: str, size: int) -> DataF
     rows = docs.select("doc_id", text).join(wanted, "doc_id").select(text, *extra)
 
     def run(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             found = [s for w in words(batch.column(0)) for s in shingles(w, size)]
             # A repeated id may bring another text along.
             own = [len(s) > 0 and set_digest(s) == i for s, i in zip(found, batch.column(batch.schema.get_field_index("set_id")).to_pylist())]
@@ -237,7 +237,7 @@ def _similar_pairs(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFram
              .join(whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b"))
 
     def compare(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             a, b, left, right = (batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("a", "b", "left", "right"))
             sets = [(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(left, right)]
             keep = [similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent) for x, y in sets]

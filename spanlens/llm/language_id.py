@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.llm.words import sliced
+
 UNDETERMINED = "und"
 BUCKET_BITS = 15
 ORDERS = (1, 2, 3)
@@ -94,7 +96,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", max_rows:
 
     def count(batches):
         counts: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in sliced(batches):
             texts, labels = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for first, found, offsets, grams in ngram_buckets(texts):
                 for i in found.tolist():
@@ -132,7 +134,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
     def score(batches):
         known = shared.value
         names = np.array([*known.languages, UNDETERMINED], object)
-        for batch in batches:
+        for batch in sliced(batches):
             texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
             best, share = np.full(len(texts), len(known.languages)), np.zeros(len(texts))
             for first, rows, offsets, grams in ngram_buckets(texts):

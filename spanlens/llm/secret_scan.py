@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.llm.words import sliced
+
 KINDS = ("assign", "access", "hex")
 PATTERNS = {
     "assign": re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -151,7 +153,7 @@ def learn_formats(docs: DataFrame, text: str = "text", max_examples: int = 500)
     how rows are dealt out. Kinds without examples are left out.
     """
     def examples(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             raw = batch.column(0).cast(pa.binary()).to_pylist()
             found = [(KINDS[k], value) for r in raw if r for _, _, k, value in known_spans(r.decode(), r)]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)], names=["kind", "value"])
@@ -196,7 +198,7 @@ def scan(docs: DataFrame, formats: dict[str, Automaton], text: str = "text", min
         return [{"kind": kinds[k], "start": a, "end": b} for a, b, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
     def run(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             raw = batch.column(batch.schema.get_field_index(text)).cast(pa.binary()).to_pylist()
             found = pa.array([secrets(r, shared.value) for r in raw],
                              pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))

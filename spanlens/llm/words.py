@@ -19,6 +19,13 @@ SEED = 20240607
 _ROOT = np.uint64(0x9E3779B97F4A7C13)
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so what a task makes of a batch stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 class Words(NamedTuple):
     """Words of consecutive texts; text ``i`` has words ``ptr[i]:ptr[i+1]``."""
 
