@@ -138,7 +138,7 @@ def evaluation_report(positions: DataFrame, tag_weights: DataFrame, tags: list[s
 
 
 def sequence_metrics(pairs: DataFrame, group: list[str], order: str) -> DataFrame:
-    """precision, recall, f1 and accuracy of gold/pred tag pairs ordered within groups."""
+    """precision, recall, f1 and accuracy of gold/pred tag pairs ordered within groups, with their counts."""
     chunk_part = _matched_chunks(pairs, group, order).select(
         "is_gold", "is_pred", (F.col("is_gold") * F.col("is_pred")).alias("is_ok"),
         F.lit(0).alias("pos"), F.lit(0).alias("hit"))
@@ -147,7 +147,8 @@ def sequence_metrics(pairs: DataFrame, group: list[str], order: str) -> DataFram
     s = chunk_part.unionByName(pos_part).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["is_gold", "is_pred", "is_ok", "pos", "hit"]])
     return s.select(*_prf(F.col("is_gold"), F.col("is_pred"), F.col("is_ok")),
-                    F.when(F.col("pos") > 0, F.col("hit") / F.col("pos")).otherwise(F.lit(0.0)).alias("accuracy"))
+                    F.when(F.col("pos") > 0, F.col("hit") / F.col("pos")).otherwise(F.lit(0.0)).alias("accuracy"),
+                    F.col("is_gold").alias("n_gold"), F.col("is_pred").alias("n_pred"), F.col("is_ok").alias("n_correct"), F.col("pos").alias("n_tokens"))
 
 
 EVAL_COLUMNS = ["run_id", "step", "epoch", "eval_loss", "eval_precision", "eval_recall", "eval_f1", "eval_accuracy"]
