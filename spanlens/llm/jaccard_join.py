@@ -31,7 +31,7 @@ from spanlens.llm.words import shingles, sliced, words
 
 ORDER_SAMPLE_ROWS = 20_000
 ORDER_SHINGLES = 300_000
-BLOCK_SETS = 1000
+BLOCK_SHINGLES = 500_000
 CROWDED = 8
 BROADCAST_ROWS = 1_000_000
 
@@ -191,10 +191,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # Two of its widely shared shingles put a set next to most of its copies.
     home = postings.where(F.col("users") >= CROWDED).groupBy("set_id").agg(
-        F.max(F.struct("users", "shingle"))["shingle"].alias("widest"), F.max("shingle").alias("last"))
-    home = home.select("set_id", F.explode(F.array_distinct(F.array("widest", "last"))).alias("shingle"))
-    crowd = home.groupBy("shingle").agg(F.count("*").alias("members")).where(F.col("members") >= CROWDED)
-    home = home.join(crowd, "shingle").withColumn("part", F.pmod(F.xxhash64("set_id", "shingle"), F.ceil(F.col("members") / BLOCK_SETS))).drop("members")
+        F.max(F.struct("users", "shingle"))["shingle"].alias("widest"), F.max("shingle").alias("last"), F.max("n").alias("n"))
+    home = home.select("set_id", "n", F.explode(F.array_distinct(F.array("widest", "last"))).alias("shingle"))
+    crowd = home.groupBy("shingle").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"), F.count("*").alias("members")).where(
+        F.col("members") >= CROWDED)
+    home = home.join(crowd, "shingle").withColumn("part", F.pmod(F.xxhash64("set_id", "shingle"), F.col("parts"))).drop("n", "parts", "members")
     blocks = full_sets(docs, distinct.drop("n").join(home, "set_id"), "text", size)
     links = stored(blocks.groupBy("shingle", "part").applyInPandas(_block_links(percent), "a long, b long"), "links")
 

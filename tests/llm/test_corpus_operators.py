@@ -49,9 +49,9 @@ def brute_components(texts):
     return [(len(s), r) for s, r in zip(sets, root)]
 
 
-@pytest.mark.parametrize("block", [1000, 3])
+@pytest.mark.parametrize("block", [500_000, 300])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
     texts = near_copies(block)
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, component_id int")
     rows = jaccard_join.near_duplicates(docs).orderBy("doc_id").collect()
