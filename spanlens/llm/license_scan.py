@@ -79,9 +79,11 @@ def scan_licenses(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", tex
     if known.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
         known = F.broadcast(known)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    whole = rows.select("doc_id", F.lit(True).alias("whole"), canonical_digest(F.col("text")).alias("digest"))
-    lines = rows.select("doc_id", F.lit(False).alias("whole"), F.explode(F.split("text", r"\R")).alias("line"))
-    lines = lines.select("doc_id", "whole", canonical_digest(F.col("line")).alias("digest"))
-    found = whole.union(lines).join(known, "digest")
+    # A text's canonical form is that of its lines, one after another.
+    lines = rows.select("doc_id", F.filter(F.transform(F.split("text", r"\R"), canonical), lambda line: line != "").alias("lines"))
+    units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("unit"))),
+                     F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), line.alias("unit"))))
+    units = lines.select("doc_id", F.explode(units).alias("u")).select("doc_id", "u.whole", F.sha2("u.unit", 256).alias("digest"))
+    found = units.join(known, "digest")
     return found.groupBy("doc_id").agg(F.min(F.when(F.col("whole"), F.col("name"))).alias("license"),
                                        F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("name")))).alias("notices"))
