@@ -1,23 +1,26 @@
 """Dictionary matching and article enrichment.
 
-Matching is row-local except for one join against the dictionary: every token
-is looked up by its lowercased form among the terms' first tokens, and only those
-candidates build the n-gram of the term's length from a window of following
-tokens. The dictionary side is broadcast only when its row count is below a
-limit; a larger dictionary uses a shuffle join. The same plan runs on a batch
-table and on a stream (as a stream-static join).
+A dictionary of up to ``TASK_TERMS`` terms is sent to the tasks once and matched
+inside each row, so only hits leave the row and nothing is shuffled; the same plan
+runs on a batch table and on a stream. A larger dictionary stays distributed: the
+n-grams of every distinct text are joined with the terms.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spanlens.functions.text import assemble_text, token_arrays
+from spanlens.functions.text import assemble_text, token_arrays, tokenize_text
 
-BROADCAST_TERMS_LIMIT = 2_000_000
+TASK_TERMS = 500_000
+TERM_COPIES = 32
 
+FOUND_TYPE = "array<struct<start:int,end:int,term:string,type:string>>"
 MATCH_TYPE = T.StructType([
     T.StructField("text", T.StringType()),
     T.StructField("type", T.StringType()),
@@ -26,57 +29,84 @@ MATCH_TYPE = T.StructType([
 ])
 
 
-def prepared_terms(terms: DataFrame) -> tuple[DataFrame, int, bool]:
-    """(first_token, n, term, type) rows, the longest term length, and whether to broadcast.
+def prepared_terms(terms: DataFrame, limit: int = TASK_TERMS) -> Callable[[Column], Column] | None:
+    """A function from a text column to its matches, or None for a dictionary above ``limit`` terms.
 
-    Runs one small aggregate over the dictionary; callers reuse the result for
-    every batch or micro-batch.
+    Reads the dictionary once; callers reuse the result for every batch or micro-batch.
     """
-    stats = terms.agg(F.count(F.lit(1)).alias("n"), F.max("n_tokens").alias("max_n")).collect()[0]
-    firsts = terms.select(
-        F.split("term", " ")[0].alias("first_token"),
-        F.col("n_tokens").alias("n"),
-        "term",
-        F.col("type").alias("term_type"),
-    )
-    return firsts, int(stats["max_n"] or 0), int(stats["n"]) <= BROADCAST_TERMS_LIMIT
+    rows = terms.select("term", "n_tokens", "type").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    types = {r.term: r.type for r in rows}
+    lengths: dict[str, set[int]] = {}
+    for r in rows:
+        lengths.setdefault(r.term.split(" ")[0], set()).add(r.n_tokens)
+    shared = terms.sparkSession.sparkContext.broadcast((types, lengths))
+
+    def found(texts: pa.Array) -> pa.Array:
+        types, lengths = shared.value
+        ends_at, start, end, term = [0], [], [], []
+        for text in texts.to_pylist():
+            tokens, starts, ends = tokenize_text(text)
+            tokens = [t.lower() for t in tokens]
+            for i, token in enumerate(tokens):
+                for n in lengths.get(token, ()):
+                    phrase = " ".join(tokens[i:i + n])
+                    if i + n <= len(tokens) and phrase in types:
+                        start.append(starts[i])
+                        end.append(ends[i + n - 1])
+                        term.append(phrase)
+            ends_at.append(len(start))
+        matches = pa.StructArray.from_arrays(
+            [pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(term, pa.string()), pa.array([types[t] for t in term], pa.string())],
+            names=["start", "end", "term", "type"])
+        return pa.ListArray.from_arrays(pa.array(ends_at, pa.int32()), matches)
+
+    # Non-deterministic only so that the optimizer never copies the call: each text is matched once.
+    return F.arrow_udf(found, FOUND_TYPE).asNondeterministic()
+
+
+def _joined_matches(docs: DataFrame, terms: DataFrame, text_col: str) -> DataFrame:
+    """``docs`` with their matches as ``_found``, by a join of n-grams with the terms.
+
+    Only n-grams and offsets of distinct texts are shuffled. Each term is there
+    ``TERM_COPIES`` times, so a frequent one is spread over as many tasks.
+    """
+    lengths = [r.n_tokens for r in terms.select("n_tokens").distinct().collect()]
+    docs = docs.withColumn("_text_id", F.sha2(F.col(text_col), 256))
+    tokens = docs.select("_text_id", text_col).dropDuplicates(["_text_id"]).select("_text_id", token_arrays(F.col(text_col)).alias("t")).select(
+        "_text_id", F.transform("t.token", lambda t: F.lower(t)).alias("low"), F.col("t.start").alias("starts"), F.col("t.end").alias("ends"))
+    grams = tokens.select("*", F.posexplode("starts").alias("i", "start")).select(
+        "_text_id", "start", F.explode(F.array(*[
+            F.when(F.col("i") + n <= F.size("low"), F.struct(F.array_join(F.slice("low", F.col("i") + 1, n), " ").alias("term"), F.get("ends", F.col("i") + (n - 1)).alias("end")))
+            for n in lengths])).alias("gram")).where("gram is not null")
+    grams = grams.select("_text_id", "start", "gram.end", "gram.term", F.pmod(F.xxhash64("_text_id"), F.lit(TERM_COPIES)).alias("copy"))
+    copies = terms.select("term", "type", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(TERM_COPIES - 1).cast("long"))).alias("copy"))
+    found = grams.join(copies, ["term", "copy"]).groupBy("_text_id").agg(F.collect_list(F.struct("start", "end", "term", "type")).alias("_found"))
+    return docs.join(found, "_text_id").drop("_text_id")
 
 
 def match_dictionary(docs: DataFrame, terms: DataFrame, keys: list[str], text_col: str = "text",
-                     prepared: tuple[DataFrame, int, bool] | None = None) -> DataFrame:
+                     prepared: Callable[[Column], Column] | None = None) -> DataFrame:
     """Every whole-token, case-insensitive occurrence of a term.
 
-    Returns ``keys`` plus start, end (code points), match_text (original case) and
-    match_type. Overlapping and nested occurrences are all kept.
+    Returns ``keys`` plus start, end (code points), match_text (original case),
+    match_type and the term. Overlapping and nested occurrences are all kept. On a
+    stream the dictionary may have ``TASK_TERMS`` terms at most.
     """
-    firsts, max_n, small = prepared or prepared_terms(terms)
-    if max_n == 0:
-        max_n = 1
-    arrays = token_arrays(F.col(text_col))
-    base = docs.select(*keys, F.col(text_col).alias("_text"), arrays.alias("_tok")).select(
-        *keys, "_text",
-        F.transform("_tok.token", lambda t: F.lower(t)).alias("_lt"),
-        F.col("_tok.start").alias("_ts"), F.col("_tok.end").alias("_te"),
-    )
-    cand = base.select(*keys, "_text", "_lt", "_ts", "_te", F.posexplode("_lt").alias("_i", "_w")).select(
-        *keys, "_text", "_w",
-        F.slice("_lt", F.col("_i") + 1, F.lit(max_n)).alias("_next"),
-        F.element_at("_ts", F.col("_i") + 1).alias("_start"),
-        F.slice("_te", F.col("_i") + 1, F.lit(max_n)).alias("_ends"),
-    )
-    side = F.broadcast(firsts) if small else firsts
-    hit = cand.join(side, cand["_w"] == side["first_token"]).filter(
-        (F.size("_next") >= F.col("n"))
-        & (F.array_join(F.slice("_next", F.lit(1), F.col("n")), " ") == F.col("term"))
-    )
-    end = F.element_at("_ends", F.col("n"))
-    return hit.select(
-        *keys,
-        F.col("_start").alias("start"),
-        end.alias("end"),
-        F.expr("substring(_text, _start + 1, element_at(_ends, n) - _start)").alias("match_text"),
-        F.col("term_type").alias("match_type"),
-    )
+    matcher = prepared or prepared_terms(terms)
+    docs = docs.select(*keys, F.col(text_col).alias("_text"))
+    if matcher is not None:
+        found = docs.withColumn("_found", matcher(F.col("_text")))
+    elif docs.isStreaming:
+        raise ValueError(f"a stream can be matched with {TASK_TERMS} terms at most")
+    else:
+        found = _joined_matches(docs, terms, "_text")
+    # Texts are cut inside the row, so the rows of single matches don't carry them.
+    cut = F.transform("_found", lambda m: F.struct(
+        m["start"].alias("start"), m["end"].alias("end"), F.substring(F.col("_text"), m["start"] + 1, m["end"] - m["start"]).alias("match_text"),
+        m["type"].alias("match_type"), m["term"].alias("term")))
+    return found.select(*keys, cut.alias("_found")).select(*keys, F.inline("_found"))
 
 
 def dictionary_match(documents: DataFrame, terms: DataFrame) -> DataFrame:
@@ -133,6 +163,22 @@ def entities_per_article(stamped: DataFrame) -> DataFrame:
     )
 
 
+def delivered_entities(decoded: DataFrame, terms: DataFrame, ts=None) -> DataFrame:
+    """The rows of ``entities_per_article`` for a batch of decoded articles.
+
+    Deliveries of an article are counted first, so its text is matched once and only
+    its list repeats each match for every delivery.
+    """
+    articles = decoded.groupBy("pmid", "title", "abstract").agg(F.count(F.lit(1)).cast("int").alias("deliveries"))
+    keys = ["pmid", "title", "abstract", "deliveries"]
+    found = match_dictionary(assemble_articles(articles), terms, keys)
+    lists = found.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("start", "end", "match_text", "match_type"))).alias("ents"))
+    repeated = F.flatten(F.transform("ents", lambda m: F.array_repeat(
+        F.struct(m["match_text"].alias("text"), m["match_type"].alias("type")), F.col("deliveries"))))
+    stamp = F.current_timestamp() if ts is None else F.lit(ts).cast("timestamp")
+    return lists.select("pmid", "title", "abstract", repeated.alias("extracted_entities"), stamp.alias("timestamp"))
+
+
 def entity_index(articles: DataFrame, terms: DataFrame) -> DataFrame:
     """Articles (unique pmid, title, abstract) with their dictionary matches as one list, empty without a match."""
     found = match_dictionary(assemble_articles(articles), terms, ["pmid"]).groupBy("pmid").agg(F.collect_list(F.struct(
@@ -151,16 +197,9 @@ def encode_enriched(per_article: DataFrame) -> DataFrame:
     )
 
 
-def term_counts(matches: DataFrame, terms: DataFrame) -> DataFrame:
-    """Per dictionary term found in the corpus: occurrences and number of documents.
-
-    Matches are keyed back to their term by the lowercased, re-tokenised match text.
-    """
-    keyed = matches.select(
-        "block_id",
-        F.array_join(F.transform(token_arrays(F.col("text"))["token"], lambda t: F.lower(t)), " ").alias("term"),
-    )
-    return (keyed.groupBy("term")
+def term_counts(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per dictionary term found in the corpus: occurrences and number of documents."""
+    return (match_dictionary(documents, terms, ["block_id"]).groupBy("term")
             .agg(F.count(F.lit(1)).alias("n_matches"), F.countDistinct("block_id").alias("n_documents"))
             .join(terms.select("term", "n_tokens"), "term")
             .select("term", "n_tokens", "n_matches", "n_documents"))

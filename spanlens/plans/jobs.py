@@ -369,7 +369,7 @@ def stamp_archive_rows(spark, root):
 
 
 def entities_per_article(spark, root):
-    return matching.entities_per_article(stamp_archive_rows(spark, root))
+    return matching.delivered_entities(decode_articles(spark, root), dictionary_load(spark, root))
 
 
 def encode_enriched(spark, root):
@@ -378,6 +378,4 @@ def encode_enriched(spark, root):
 
 def dictionary_term_counts(spark, root):
     """Which dictionary terms occur in the corpus, how often, and in how many documents."""
-    terms = dictionary_load(spark, root)
-    matches = matching.dictionary_match(pubtator.pubtator_documents(_blocks(spark, root)), terms)
-    return matching.term_counts(matches, terms)
+    return matching.term_counts(pubtator.pubtator_documents(_blocks(spark, root)), dictionary_load(spark, root))

@@ -31,35 +31,36 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_pubtator_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw PubTator text files into the block table.
+    """Read raw PubTator text files, with LF or CR LF line ends, into the block table.
 
-    Files are split at blank lines whatever the line ending (LF or CR LF); each file
-    is one row while it is split, so a file must fit in a task's memory. block_id
-    follows corpus order, files by path and blocks by position: per-file block
-    counts (one row per file) give each file its first id.
+    Large files are read in splits by many tasks; a block that crosses splits is put
+    together again. block_id follows corpus order, files by path and blocks by
+    position, and may skip numbers where blank lines follow each other.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_path"),
-        F.filter(
-            F.split(F.regexp_replace(F.col("value"), "\r\n", "\n"), r"\n[ \t]*\n"),
-            lambda b: F.length(strip_white(b)) > 0,
-        ).alias("blocks"),
-    )
-    counts = files.select("file_path", F.size("blocks").alias("n"))
-    offsets = counts.select(
-        "file_path",
-        (F.sum("n").over(Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("first"),
-    ).fillna(0, ["first"])
-    return (
-        files.join(F.broadcast(offsets), "file_path")
-        .select("file_path", "first", F.posexplode("blocks").alias("pos", "block"))
-        .select(
-            (F.col("first") + F.col("pos") + 1).cast("long").alias("block_id"),
-            F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"),
-            "block",
-        )
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    ).withColumn("blank", F.col("line").rlike(r"\A[ \t]*\z"))
+    # The block number counts the blank lines and file starts so far: in earlier splits (one row each), then in this one.
+    breaks = F.sum(F.col("blank").cast("long"))
+    splits = lines.groupBy("file_path", "split").agg(breaks.alias("n"))
+    order = Window.orderBy("file_path", "split")
+    starts = F.sum((F.col("split") == 0).cast("long")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    earlier = F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    splits = splits.select("file_path", "split", (starts + earlier).alias("first"))
+    numbered = lines.withColumn("n", breaks.over(Window.partitionBy("file_path", "split").orderBy("line_no")))
+    blocks = (
+        numbered.where("not blank").join(splits, ["file_path", "split"])
+        .groupBy("file_path", (F.col("first") + F.col("n")).alias("block_id"))
+        .agg(F.array_sort(F.collect_list(F.struct("split", "line_no", "line"))).alias("lines"))
     )
+    return blocks.select(
+        "block_id",
+        F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"),
+        F.array_join("lines.line", "\n").alias("block"),
+    ).filter(F.length(strip_white(F.col("block"))) > 0)
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:

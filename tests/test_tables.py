@@ -49,3 +49,38 @@ def test_mentions_parse_like_python(spark, data_root):
                 continue
             expected.add((b.block_id, k, s, e, f[3]))
     assert got == expected
+
+
+def test_matching_by_join_finds_the_same(spark, data_root, monkeypatch):
+    root = _root(data_root)
+    docs = pubtator.pubtator_documents(pubtator.read_blocks(spark, f"{root}/pubtator_blocks.parquet")).limit(300).cache()
+    docs = docs.union(docs.limit(5))
+    terms = dictionary_load(spark.read.parquet(f"{root}/dictionary_lines.parquet"))
+    in_rows = sorted(map(tuple, matching.dictionary_match(docs, terms).collect()))
+    monkeypatch.setattr(matching, "prepared_terms", lambda terms: None)
+    assert sorted(map(tuple, matching.dictionary_match(docs, terms).collect())) == in_rows and in_rows
+
+
+def test_redelivered_articles_repeat_their_matches(spark):
+    terms = dictionary_load(spark.createDataFrame([("heart",), ("Heart rate",)], "line string"))
+    rows = [(0, i, p, t, a) for i, (p, t, a) in enumerate([("1", "Heart rate", None), ("1", "Heart rate", None), ("1", "a heart", None), (None, None, "heart"), ("2", "x", "y")])]
+    decoded = spark.createDataFrame(rows, "partition int, offset long, pmid string, title string, abstract string")
+    at = "2025-06-02 00:00:00"
+    counted = sorted(map(str, matching.delivered_entities(decoded, terms, at).collect()))
+    assert counted == sorted(map(str, matching.entities_per_article(matching.stamp_archive_rows(matching.flatten_entities(decoded, terms), at)).collect()))
+    lists = {r.title: [e.text for e in r.extracted_entities] for r in matching.delivered_entities(decoded, terms, at).collect()}
+    assert lists == {"Heart rate": ["Heart", "Heart", "Heart rate", "Heart rate"], "a heart": ["heart"], None: ["heart"]}
+
+
+def test_raw_text_is_split_over_tasks_in_file_order(spark, tmp_path):
+    blocks = [f"{i}|t|Title {i}\n{i}|a|Abstract of {'long ' * (i % 7)}text\n{i}\t0\t5\tTitle\tT047\tC0000001" for i in range(300)]
+    (tmp_path / "a.txt").write_bytes("\n\n".join(blocks[:200]).encode())
+    (tmp_path / "b.txt").write_bytes(("\r\n \r\n\r\n" + "\n\n\n".join(blocks[200:]).replace("\n", "\r\n")).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = pubtator.read_pubtator_text(spark, str(tmp_path)).orderBy("block_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.block for r in rows] == blocks
+    assert len({r.block_id for r in rows}) == 300 and [r.file_name for r in rows] == ["a.txt"] * 200 + ["b.txt"] * 100
