@@ -9,8 +9,8 @@ search then has two parts:
    size. A T-occurrence search (DivideSkip) over inverted lists finds links: short
    lists are merged, and only what can still reach the overlap is looked up in the
    long lists. Sets already connected aren't compared again.
-2. Pairs that share indexed shingles but are still in different components are
-   counted, and those whose count can reach the overlap are compared in full.
+2. Sets that share indexed shingles but are still in different components meet if
+   the places of these shingles leave room for the overlap, and are compared in full.
 
 The size of a group of near copies therefore never turns into all its pairs.
 """
@@ -18,6 +18,7 @@ The size of a group of near copies therefore never turns into all its pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,7 @@ ORDER_SHINGLES = 300_000
 BLOCK_SHINGLES = 500_000
 CROWDED = 8
 BROADCAST_ROWS = 1_000_000
+SIZE_STEP = 1.05
 
 
 def least_overlap(size: int, percent: int) -> int:
@@ -127,11 +129,15 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         if not len(short):
             continue
         count = np.bincount(np.concatenate([owner[first[x] : first[x] + length[x]] for x in short]), minlength=len(sets))
-        near = np.flatnonzero((count > 0) & (root != root[i]) & (sizes >= needed) & (sizes * percent <= 100 * len(own)))
+        # Even in all of the long lists, a set with too few hits so far would miss the overlap.
+        near = np.flatnonzero((count > 0) & (root != root[i]) & (sizes >= needed) & (sizes * percent <= 100 * len(own))
+                              & similar(count + len(long), sizes, len(own), percent))
         # Whatever is connected by one link needs no other, so the likeliest sets are looked up first.
         near = near[np.argsort(-count[near], kind="stable")]
+        step = 16
         while len(near):
-            part, near = near[:16], near[16:]
+            part, near = near[:step], near[step:]
+            step *= 2
             total = count[part]
             for x in long:
                 members = owner[first[x] : first[x] + length[x]]
@@ -185,7 +191,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = stored(shingle_sets(docs, "text", size, percent), "shingle-sets")
     distinct = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     same = Window.partitionBy("shingle")
-    postings = sets.select(F.explode("index").alias("shingle"), "set_id", F.col("n_shingles").alias("n")).select(
+    postings = sets.select(F.posexplode("index").alias("at", "shingle"), "set_id", F.col("n_shingles").alias("n")).select(
         "*", F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high"), F.count("*").over(same).alias("users"))
     postings = stored(postings.where("low != high").drop("low", "high").distinct(), "shared-shingles")
 
@@ -212,24 +218,40 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def _open_pairs(postings: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Pairs in different components so far that share enough indexed shingles to be similar."""
+    """Pairs in different components so far that can still share enough shingles to be similar.
+
+    What two sets share lies at or after the first shingle they have in common, so its place
+    ``at`` in the order bounds the overlap, and with it the sizes that a partner can have.
+    Sets therefore meet by shingle and size class, the larger one looking for the smaller.
+    """
     postings = postings.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     sizes = postings.groupBy("shingle", "component").agg(F.count("*").alias("members"))
     main = sizes.groupBy("shingle").agg(F.max(F.struct("members", "component"))["component"].alias("main"), F.count("*").alias("components"))
-    open_ = stored(postings.join(main.where("components > 1"), "shingle").drop("users", "components"), "open-shingles")
+    postings = postings.join(main.where("components > 1"), "shingle").withColumn("rest", F.col("n") - F.col("at"))
+    open_ = stored(postings.select("shingle", "set_id", "n", "at", "rest", "component", (F.col("component") == F.col("main")).alias("is_main")), "open-shingles")
+
+    def size_class(n):
+        return F.floor(F.log(n) / math.log(SIZE_STEP)).cast("int")
+
+    largest = F.least("n", F.floor(((100 + percent) * F.col("rest") - percent * F.col("n")) / percent))
+    smallest = F.ceil(F.col("n") * percent / 100)
+    larger = open_.where(largest >= smallest).select("*", F.explode(F.sequence(size_class(smallest), size_class(largest))).alias("class"))
+    smaller = open_.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("n")).withColumn("class", size_class(F.col("n")))
+
+    def meet(a: DataFrame, b: DataFrame) -> DataFrame:
+        a, b = (side.select("shingle", "class", *(F.col(c).alias(f"{c}_{end}") for c in ("set_id", "n", "at", "rest", "component")))
+                for side, end in ((a, "a"), (b, "b")))
+        needed = percent * (F.col("n_a") + F.col("n_b"))
+        return a.join(b, ["shingle", "class"]).where(
+            (F.col("component_a") != F.col("component_b")) & (F.struct("n_a", "set_id_a") > F.struct("n_b", "set_id_b"))
+            & ((100 + percent) * F.least("rest_a", "rest_b") >= needed))
+
     # The largest component of a shingle is only searched by the others, never against itself.
-    a = open_.where("component != main").select("shingle", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-    b = open_.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"), "main")
-    pairs = a.join(b, "shingle").where((F.col("c_a") != F.col("c_b")) & ((F.col("c_b") == F.col("main")) | (F.col("a") < F.col("b")))
-                                       & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-    turned = F.col("a") > F.col("b")
-    pairs = pairs.select("shingle", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-                         F.when(turned, F.col("n_b")).otherwise(F.col("n_a")).alias("n_a"), F.when(turned, F.col("n_a")).otherwise(F.col("n_b")).alias("n_b"))
-    pairs = pairs.distinct().groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("met"))
-    # Beyond its indexed shingles a set can share at most the rest.
-    rest = F.greatest(F.ceil(F.col("n_a") * percent / 100), F.ceil(F.col("n_b") * percent / 100)) - 1
-    enough = (100 + percent) * (F.col("met") + rest) >= percent * (F.col("n_a") + F.col("n_b"))
-    return pairs.where(enough).select("a", "b")
+    pairs = meet(larger.where("not is_main"), smaller).union(meet(larger.where("is_main"), smaller.where("not is_main")))
+    pairs = pairs.groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "n_a", "n_b").agg(
+        F.count("*").alias("met"), F.min("rest_a").alias("rest_a"), F.min("rest_b").alias("rest_b"))
+    most = F.col("met") - 1 + F.least("rest_a", "rest_b")
+    return pairs.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
 def _similar_pairs(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:

@@ -58,6 +58,21 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert [(r["n_shingles"], r["component_id"]) for r in rows] == brute_components(texts)
 
 
+@pytest.mark.parametrize("block", [500_000, 1000])
+def test_near_copies_with_few_and_many_edits_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
+    draw = random.Random(block)
+    base, texts = [f"w{i}" for i in range(150)], []
+    for i in range(150):
+        copy = base[: 150 - draw.choice([0, 0, 3, 12, 25])]
+        for _ in range(draw.randint(0, 7)):
+            copy[draw.randrange(len(copy))] = f"edit{i}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = jaccard_join.near_duplicates(docs).orderBy("doc_id").collect()
+    assert [(r["n_shingles"], r["component_id"]) for r in rows] == brute_components(texts)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
