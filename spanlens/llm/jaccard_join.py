@@ -10,7 +10,8 @@ search then has two parts:
    lists are merged, and only what can still reach the overlap is looked up in the
    long lists. Sets already connected aren't compared again.
 2. Sets that share indexed shingles but are still in different components meet if
-   the places of these shingles leave room for the overlap, and are compared in full.
+   the places of these shingles leave room for the overlap. Small parity bitmaps rule
+   out most of these pairs; the others are compared in full.
 
 The size of a group of near copies therefore never turns into all its pairs.
 """
@@ -81,30 +82,52 @@ def set_digest(shingle: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingle.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def parity_bits(shingle: np.ndarray) -> bytes:
+    """One bit for each remainder of the hashes: whether an odd number of shingles has it.
+
+    Bits that differ between two sets each stand for a shingle that only one of them has.
+    """
+    size = max(64, 1 << (len(shingle) - 1).bit_length())
+    return np.packbits((np.bincount((shingle & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).astype(bool)).tobytes()
+
+
+def most_shared(a: bytes, b: bytes, n_a: int, n_b: int) -> int:
+    """Upper bound of what sets of ``n_a`` and ``n_b`` shingles with these parity bits share."""
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    while len(x) != len(y):
+        if len(x) < len(y):
+            x, y = y, x
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    return (n_a + n_b - int(np.bitwise_count(x ^ y).sum())) // 2
+
+
 def shingle_sets(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """``doc_id``, ``set_id`` (digest of the set, null if empty), ``n_shingles`` and the indexed shingles.
+    """``doc_id``, ``set_id`` (digest of the set, null if empty), ``n_shingles``, the indexed shingles and parity bits.
 
-    A task lists the shingles of a set only the first time it meets the set.
+    A task gives the last two only the first time it meets the set.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, text, size))
 
     def run(batches):
         met: set[int] = set()
         for batch in sliced(batches):
-            set_ids, sizes, index = [], [], []
+            set_ids, sizes, index, parity = [], [], [], []
             for found in words(batch.column(1)):
                 for own in shingles(found, size):
                     set_id = set_digest(own) if len(own) else None
                     set_ids.append(set_id)
                     sizes.append(len(own))
-                    index.append(own[:0] if not len(own) or set_id in met else indexed(own, *shared.value, percent))
+                    seen = not len(own) or set_id in met
+                    index.append(own[:0] if seen else indexed(own, *shared.value, percent))
+                    parity.append(None if seen else parity_bits(own))
                     met.add(set_id)
             offsets = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in index])]), pa.int32())
             values = pa.array(np.concatenate([*index, np.zeros(0, np.uint64)]).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(set_ids, pa.int64()), pa.array(sizes, pa.int64()),
-                                              pa.ListArray.from_arrays(offsets, values)], names=["doc_id", "set_id", "n_shingles", "index"])
+                                              pa.ListArray.from_arrays(offsets, values), pa.array(parity, pa.binary())],
+                                             names=["doc_id", "set_id", "n_shingles", "index", "parity"])
 
-    return docs.select("doc_id", text).mapInArrow(run, "doc_id long, set_id long, n_shingles long, index array<long>")
+    return docs.select("doc_id", text).mapInArrow(run, "doc_id long, set_id long, n_shingles long, index array<long>, parity binary")
 
 
 def similar(shared, a, b, percent: int):
@@ -206,9 +229,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = stored(blocks.groupBy("shingle", "part").applyInPandas(_block_links(percent), "a long, b long"), "links")
 
     pairs = stored(_open_pairs(postings, components(links), percent), "open-pairs")
-    ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    whole = stored(full_sets(docs, distinct.drop("n").join(ends, "set_id"), "text", size), "full-sets")
-    links = stored(links.union(_similar_pairs(pairs, whole, percent)), "links")
+    parity = sets.where("parity is not null").select("set_id", F.col("parity").alias("value")).join(_ends(pairs), "set_id", "left_semi")
+    pairs = stored(_pairs_within(pairs, parity.dropDuplicates(["set_id"]), most_shared, percent), "near-pairs")
+    whole = stored(full_sets(docs, distinct.drop("n").join(_ends(pairs), "set_id"), "text", size), "full-sets")
+    similar_pairs = _pairs_within(pairs, whole.withColumnRenamed("shingles", "value"), shared_shingles, percent)
+    links = stored(links.union(similar_pairs.select("a", "b")), "links")
 
     grouped = distinct.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set_id"))
@@ -251,19 +276,26 @@ def _open_pairs(postings: DataFrame, joined: DataFrame, percent: int) -> DataFra
     pairs = pairs.groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "n_a", "n_b").agg(
         F.count("*").alias("met"), F.min("rest_a").alias("rest_a"), F.min("rest_b").alias("rest_b"))
     most = F.col("met") - 1 + F.least("rest_a", "rest_b")
-    return pairs.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    return pairs.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b", "n_a", "n_b")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+
+
+def shared_shingles(a: bytes, b: bytes, n_a: int, n_b: int) -> int:
+    return len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
 
 
-def _similar_pairs(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar."""
-    pairs = (pairs.join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
-             .join(whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b"))
+def _pairs_within(pairs: DataFrame, values: DataFrame, shared, percent: int) -> DataFrame:
+    """The pairs that are similar if they share what ``shared`` tells from the ``value`` of both sets."""
+    rows = (pairs.join(values.select(F.col("set_id").alias("a"), F.col("value").alias("left")), "a")
+            .join(values.select(F.col("set_id").alias("b"), F.col("value").alias("right")), "b").select("a", "b", "n_a", "n_b", "left", "right"))
 
     def compare(batches):
         for batch in sliced(batches):
-            a, b, left, right = (batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("a", "b", "left", "right"))
-            sets = [(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(left, right)]
-            keep = [similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent) for x, y in sets]
-            yield pa.RecordBatch.from_arrays([pa.array([v for v, k in zip(x, keep) if k], pa.int64()) for x in (a, b)], names=["a", "b"])
+            n_a, n_b, left, right = (batch.column(i).to_pylist() for i in range(2, 6))
+            keep = [bool(similar(shared(x, y, i, j), i, j, percent)) for x, y, i, j in zip(left, right, n_a, n_b)]
+            yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.mapInArrow(compare, "a long, b long")
+    return rows.mapInArrow(compare, "a long, b long, n_a long, n_b long")

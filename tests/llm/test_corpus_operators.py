@@ -77,6 +77,18 @@ def test_near_duplicates_of_nothing(spark):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_parity_bits_never_rule_out_what_sets_share():
+    draw = np.random.default_rng(2)
+    for n in (1, 2, 63, 64, 65, 130, 900):
+        for other in (n, n + 1, n + n // 4):
+            whole = np.unique(draw.integers(0, 2**63, 2 * other, dtype=np.uint64))
+            a, b = whole[:n], whole[n // 10 : n // 10 + other]
+            bound = jaccard_join.most_shared(jaccard_join.parity_bits(a), jaccard_join.parity_bits(b), len(a), len(b))
+            assert bound >= len(np.intersect1d(a, b))
+    a, b = whole[:900], whole[900:1800]
+    assert jaccard_join.most_shared(jaccard_join.parity_bits(a), jaccard_join.parity_bits(b), 900, 900) < 800
+
+
 def test_set_search_finds_links_that_only_long_lists_show():
     draw = np.random.default_rng(1)
     base = np.unique(draw.integers(0, 2**60, 80, dtype=np.uint64))
