@@ -1,12 +1,17 @@
 """License scanning by canonical digest.
 
 Two texts that say the same licence differ in case, punctuation, line breaks,
-copyright lines and a few spellings. These are normalised away, and the digest of
-the whole remaining text is looked up among the digests of known licences.
+copyright statements and a few spellings. These are normalised away, and the digest
+of the whole remaining text is looked up among the digests of known licences. The
+folder ``licenses`` holds these: full texts, and notices by which a work names its licence.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,47 +22,81 @@ SPELLINGS = {
     "organisation": "organization", "authorised": "authorized", "merchantibility": "merchantability", "noninfringement": "non infringement",
     "whilst": "while", "favour": "favor", "https": "http",
 }
-# Notices by which a work names its licence, and short licences in full.
-KNOWN = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
-                   "This work is licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "Licensed under the GNU General Public License, version 3."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
-            """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-            documentation files (the "Software"), to deal in the Software without restriction, including without limitation
-            the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
-            to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-            The above copyright notice and this permission notice shall be included in all copies or substantial portions
-            of the Software.
-            THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
-            THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
-            AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
-            CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
-            DEALINGS IN THE SOFTWARE."""],
-    "ISC": ["""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-            granted, provided that the above copyright notice and this permission notice appear in all copies.
-            THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
-            ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
-            DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
-            WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
-            USE OR PERFORMANCE OF THIS SOFTWARE."""],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
-}
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+IDENTIFIER = "SPDX-License-Identifier:"
+# A line that says who holds the copyright.
+STATEMENT = r"(?i)^\P{L}*(?:copyright\b|\(c\)|©)"
+# Lines that a notice is put together from at most, where other text follows without a blank line.
+NOTICE_LINES = 12
+
+
+def _known() -> dict[str, list[str]]:
+    """Notices and texts by SPDX id, from the folder ``licenses``: standard notices first, then the full text in the forms in use."""
+    folder, known = files(__package__) / "licenses", defaultdict(list)
+    for line in (folder / "notices.tsv").read_text("utf-8").splitlines():
+        name, notice = line.split("\t")
+        known[name].append(notice)
+    for file in sorted(folder.iterdir(), key=lambda f: f.name):
+        if file.name.endswith(".txt"):
+            known[file.name.removesuffix(".txt")] += text_forms(file.read_text("utf-8"))
+    return dict(known)
+
+
+def text_forms(text: str) -> list[str]:
+    """A licence with and without its instructions for use, and with bullets for numbers if it is short."""
+    terms, end, _ = text.partition(END_OF_TERMS)
+    forms = [text, terms + end, terms] if end else [text]
+    if len(text) < 5000:
+        forms.insert(0, re.sub(r"(?m)^\s*\d\. ", "* ", text))
+    return list(dict.fromkeys(forms))
+
+
+KNOWN = _known()
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words parted by single spaces, without copyright lines."""
-    body = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*$", " ")
-    words = F.split(F.trim(F.regexp_replace(body, r"[^\p{L}\p{N}]+", " ")), " ")
+    """Lower-case words parted by single spaces."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
     spelling = F.create_map(*(F.lit(x) for pair in SPELLINGS.items() for x in pair))
     return F.array_join(F.transform(words, lambda w: F.coalesce(F.element_at(spelling, w), w)), " ")
 
 
-def canonical_digest(text: Column) -> Column:
-    """Digest of the canonical text; null for null and for texts without words."""
-    return F.sha2(F.nullif(canonical(text), F.lit("")), 256)
+def _joined(lines: Column) -> Column:
+    """One text of canonical lines, with the holder's name in the BSD clause on endorsement made the usual one."""
+    text = F.array_join(F.filter(lines, lambda line: line != ""), " ")
+    text = F.replace(text, F.lit("copyright owner or contributors"), F.lit("copyright holder or contributors"))
+    return F.regexp_replace(text, "neither the name of .{1,200}? nor the names of its contributors",
+                            "neither the name of the copyright holder nor the names of its contributors")
+
+
+def _lines(text: Column) -> Column:
+    """Canonical form of every line, and whether the line is a copyright statement."""
+    return F.transform(F.split(text, r"\R"), lambda line: F.struct(canonical(line).alias("words"), line.rlike(STATEMENT).alias("statement")))
+
+
+def _wholes(lines: Column) -> Column:
+    """The canonical text with and without its copyright statements; those of some licences are part of the text."""
+    wholes = F.array(_joined(lines["words"]), _joined(F.filter(lines, lambda line: ~line["statement"])["words"]))
+    return F.filter(F.array_distinct(wholes), lambda whole: whole != "")
+
+
+def _notices(text: Column, lines: Column) -> Column:
+    """Every text that may be a notice: lines, paragraphs, runs of lines about a licence, and SPDX identifiers."""
+    own = F.transform(lines, lambda line: F.when(line["statement"], "").otherwise(line["words"]))
+    paragraphs = F.transform(F.split(F.array_join(own, "\n"), "\n\n+"), lambda p: F.trim(F.translate(p, "\n", " ")))
+    about = F.filter(F.split(F.array_join(own, "\n"), "\n\n+"), lambda p: p.contains("license") & p.contains("\n"))
+    runs = F.flatten(F.transform(F.transform(about, lambda p: F.split(p, "\n")), _runs))
+    named = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(rf"{IDENTIFIER}([^\r\n]*)")), lambda ids: F.split(ids, r"[^\w.+-]+")))
+    named = F.transform(named, lambda name: canonical(F.concat(F.lit(f"{IDENTIFIER} "), name)))
+    found = F.array_union(F.array_union(lines["words"], paragraphs), runs)
+    found = F.when(text.contains(IDENTIFIER), F.array_union(found, named)).otherwise(found)
+    return F.filter(found, lambda notice: notice != "")
+
+
+def _runs(lines: Column) -> Column:
+    """All runs of 2 to ``NOTICE_LINES`` lines."""
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.size(lines)), lambda i: F.transform(
+        F.sequence(F.lit(2), F.lit(NOTICE_LINES)), lambda n: F.array_join(F.slice(lines, i, n), " "))))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -66,23 +105,24 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document row that is a known licence or has a known notice as a line.
+    """One row per document row that is a known licence or has a known notice.
 
     ``known`` has ``license`` and ``text``. ``license`` is set if the entire document
-    is a known text; ``notices`` lists the licences named by entire lines, sorted and
-    distinct; both are null or empty otherwise. Where several licences share a digest,
-    the first by name stands. Copyright lines don't count, so a document of nothing
-    else has no text. Rows that repeat a document id give one row.
+    is a known text; ``notices`` lists the licences named by entire lines, by whole
+    paragraphs or runs of lines in them, and by SPDX identifiers, sorted and distinct;
+    both are null or empty otherwise. Where several licences share a digest, the first
+    by name stands. Copyright statements don't count, so a document of nothing else has
+    no text. Rows that repeat a document id give one row.
     """
-    known = known.select(canonical_digest(F.col("text")).alias("digest"), F.col("license").alias("name")).dropna()
+    known = known.select(F.col("license").alias("name"), _lines(F.col("text")).alias("lines"))
+    known = known.select("name", F.explode(_wholes(F.col("lines"))).alias("unit")).select(F.sha2("unit", 256).alias("digest"), "name").dropna()
     known = known.groupBy("digest").agg(F.min("name").alias("name"))
     if known.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
         known = F.broadcast(known)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    # A text's canonical form is that of its lines, one after another.
-    lines = rows.select("doc_id", F.filter(F.transform(F.split("text", r"\R"), canonical), lambda line: line != "").alias("lines"))
-    units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("unit"))),
-                     F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), line.alias("unit"))))
+    lines = rows.select("doc_id", "text", _lines(F.col("text")).alias("lines"))
+    units = F.concat(F.transform(_wholes(F.col("lines")), lambda unit: F.struct(F.lit(True).alias("whole"), unit.alias("unit"))),
+                     F.transform(_notices(F.col("text"), F.col("lines")), lambda unit: F.struct(F.lit(False).alias("whole"), unit.alias("unit"))))
     units = lines.select("doc_id", F.explode(units).alias("u")).select("doc_id", "u.whole", F.sha2("u.unit", 256).alias("digest"))
     found = units.join(known, "digest")
     return found.groupBy("doc_id").agg(F.min(F.when(F.col("whole"), F.col("name"))).alias("license"),
