@@ -18,8 +18,13 @@ from spanlens.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without any letter. Fill in missing ``lang``."""
+    """Drop documents without a language: null texts and texts without any letter. Fill in missing ``lang``.
+
+    If no document has a language to learn from, ``lang`` stays null.
+    """
     model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.predict(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
