@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,8 +31,8 @@ PATTERNS = {
 }
 MIN_VALUE = {"assign": 6, "access": 20, "hex": 24}
 KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
-DIGIT = re.compile("[0-9]")
+# Runs as long as the shortest value that can be a labelled example, or longer.
+CANDIDATE = re.compile("(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{%d,}" % min(MIN_VALUE.values()))
 # Symbols of the automata, with the number of characters each stands for; any other character is itself.
 GROUPS = {"0": "0123456789", "a": "abcdef", "g": "ghijklmnopqrstuvwxyz", "A": "ABCDEF", "G": "GHIJKLMNOPQRSTUVWXYZ"}
 SYMBOL = str.maketrans({c: symbol for symbol, chars in GROUPS.items() for c in chars})
@@ -173,34 +174,36 @@ def format_score(value: str, formats: dict[str, Automaton]) -> float:
 def scan(docs: DataFrame, formats: dict[str, Automaton], text: str = "text", min_score: float = 0.5) -> DataFrame:
     """``docs`` with ``secrets``: array of kind, start and end (code points, end exclusive).
 
-    Matches of the patterns are always kept, also where they overlap. Runs of 16 or
-    more credential characters with a digit, outside these matches, are added as kind
-    ``format`` if a learned format makes them likelier than random characters by
-    ``min_score`` nats a character. Spans come by start, then by kind. Null and empty
+    Matches of the patterns are always kept, also where they overlap. Runs of 6
+    or more credential characters, the length of the shortest labelled values, are added as kind ``format`` if a learned format makes them likelier than
+    random characters by ``min_score`` nats a character. A run around a match counts
+    whole; one inside a match is not repeated. Spans come by start, then by kind. Null and empty
     texts have none. A ``secrets`` column in the input is replaced.
     """
     docs = docs.drop("secrets")
     schema = docs.select("*", F.array().cast("array<struct<kind:string,start:int,end:int>>").alias("secrets")).schema
     shared = docs.sparkSession.sparkContext.broadcast(formats)
-    kinds = [*KINDS, "format"]
+    kinds, learned = [*KINDS, "format"], bool(formats)
 
-    def secrets(raw: bytes | None, automata: dict[str, Automaton]) -> list[dict]:
+    def secrets(raw: bytes | None, score: Callable[[str], float]) -> list[dict]:
         if not raw:
             return []
         value = raw.decode()
         found = [x[:3] for x in known_spans(value, raw)]
-        if DIGIT.search(value):
-            for m in CANDIDATE.finditer(value):
-                start, end = m.span()
-                if DIGIT.search(m[0]) and not any(a < end and start < b for a, b, k in found if k < len(KINDS)):
-                    if format_score(m[0], automata) >= min_score:
-                        found.append((start, end, len(KINDS)))
+        known = len(found)
+        for m in CANDIDATE.finditer(value) if learned else ():
+            start, end = m.span()
+            if score(m[0]) >= min_score and not any(a <= start and end <= b for a, b, _ in found[:known]):
+                found.append((start, end, len(KINDS)))
         return [{"kind": kinds[k], "start": a, "end": b} for a, b, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
     def run(batches):
+        automata = shared.value
+        # Most runs are words that come again and again.
+        score = lru_cache(100_000)(lambda value: format_score(value, automata))
         for batch in sliced(batches):
             raw = batch.column(batch.schema.get_field_index(text)).cast(pa.binary()).to_pylist()
-            found = pa.array([secrets(r, shared.value) for r in raw],
+            found = pa.array([secrets(r, score) for r in raw],
                              pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
             yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, "secrets"])
 
