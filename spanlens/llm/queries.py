@@ -6,12 +6,14 @@ docstring says otherwise; digests stand for long values.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlens.llm import byte_bpe, chat_format, class_lm, decontamination, jaccard_join, language_id, license_scan, secret_scan, vector_search, warc_archive
+from spanlens.llm import (byte_bpe, chat_format, class_lm, decontamination, importance_sampling, jaccard_join, language_id, license_scan, secret_scan,
+                          suffix_dedup, vector_codes, vector_search, warc_archive)
 from spanlens.session import work_dir
 
 
@@ -108,3 +110,23 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Documents that are a known licence or name one in a line of their own; one row per such document."""
     return license_scan.scan_licenses(table(spark, root, "documents"), license_scan.known_licenses(spark))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The code of every whole vector with its error, the error of all vectors with its label, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(table(spark, root, "embeddings"), "embedding", "vec_id", ["vec_id", "label"])
+    digest = hashlib.sha256(",".join(str(x) for book in codebooks for x in book.ravel()).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    rows = coded.select("vec_id", "label", code.alias("code"), "error")
+    return vector_codes.group_totals(rows, "label", "error", "label_error").select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Likeness of every document to the benchmark, and the ranks of the tenth that is drawn by it."""
+    return importance_sampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands earlier in the collection, and a digest of the rest."""
+    found = suffix_dedup.remove_repeats(table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
