@@ -42,6 +42,9 @@ TRIM_WORDS: tuple[str, ...] = (
     "under", "with", "without",
 )
 
+# The same by part of speech, for callers with a tagged token table.
+TRIM_POS: tuple[str, ...] = ("ADP", "DET", "CCONJ")
+
 MIN_MENTION_CHARS = 3
 
 # Stratum of a document without entities.

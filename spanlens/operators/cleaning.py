@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.functions import rules
+from spanlens.functions.arrays import longest_first, positions
 from spanlens.functions.text import token_arrays
 
 MENTION_COLS = ["block_id", "mention_ord", "start", "end", "text", "type", "concept_id"]
@@ -131,19 +132,12 @@ def nest_mentions(mentions: DataFrame, cols: list[str] | None = None) -> DataFra
 
 def overlap_fold(sorted_ms: Column) -> Column:
     """Greedy left-to-right pass: a mention overlapping the last kept one replaces it
-    when strictly longer, otherwise it is dropped; touching spans both stay."""
+    when strictly longer, otherwise it is dropped; touching spans both stay.
 
-    def step(acc: Column, m: Column) -> Column:
-        last = F.try_element_at(acc, F.lit(-1))
-        longer = (m["end"] - m["start"]) > (last["end"] - last["start"])
-        return (
-            F.when(F.size(acc) == 0, F.array(m))
-            .when(m["start"] < last["end"],
-                  F.when(longer, F.concat(F.slice(acc, F.lit(1), F.size(acc) - 1), F.array(m))).otherwise(acc))
-            .otherwise(F.concat(acc, F.array(m)))
-        )
-
-    return F.aggregate(sorted_ms, F.slice(sorted_ms, 1, 0), step)
+    ``sorted_ms`` must be a column, not an expression, so that each kept mention is read
+    from a stored array.
+    """
+    return F.transform(longest_first(sorted_ms["start"], sorted_ms["end"]), lambda i: F.get(sorted_ms, i))
 
 
 def resolve_overlaps_nested(mentions: DataFrame) -> DataFrame:
@@ -173,20 +167,18 @@ def document_tokens(documents: DataFrame) -> DataFrame:
 
 def _align(ms: Column) -> Column:
     """Attach first and last token indices; keep spans whose ends are token boundaries."""
-    with_idx = F.transform(ms, lambda m: m.withField(
-        "first_token", (F.array_position(F.col("tok_start"), m["start"]) - 1).cast("int")
-    ).withField(
-        "last_token", (F.array_position(F.col("tok_end"), m["end"]) - 1).cast("int")
-    ))
-    return F.filter(with_idx, lambda m: (m["start"] < m["end"]) & (m["first_token"] >= 0) & (m["last_token"] >= 0))
+    first, last = positions(ms["start"], F.col("tok_start")), positions(ms["end"], F.col("tok_end"))
+    with_first = F.zip_with(ms, first, lambda m, i: m.withField("first_token", i))
+    with_both = F.zip_with(with_first, last, lambda m, i: m.withField("last_token", i))
+    return F.filter(with_both, lambda m: (m["start"] < m["end"]) & (m["first_token"] >= 0) & (m["last_token"] >= 0))
 
 
 def _trim(aligned: Column, trim_words) -> Column:
-    """Drop leading function words (the last token stays); re-slice text from the document."""
+    """Drop leading tokens whose key is in ``trim_words`` (the last token stays); re-slice text from the document."""
     words = list(trim_words)
 
     def one(m: Column) -> Column:
-        lead = F.slice(F.col("tok_lower"), m["first_token"] + 1, m["last_token"] - m["first_token"])
+        lead = F.slice(F.col("tok_key"), m["first_token"] + 1, m["last_token"] - m["first_token"])
         p = F.array_position(F.transform(lead, lambda w: ~w.isin(words)), True)
         new_first = F.when(p == 0, m["last_token"]).otherwise(m["first_token"] + p - 1).cast("int")
         new_start = F.element_at(F.col("tok_start"), new_first + 1)
@@ -199,9 +191,10 @@ def _trim(aligned: Column, trim_words) -> Column:
     return F.transform(aligned, one)
 
 
-def _joined(nested: DataFrame, doc_tokens: DataFrame) -> DataFrame:
+def _joined(nested: DataFrame, doc_tokens: DataFrame, trim_by: str = "tok_lower") -> DataFrame:
+    """Mentions next to their document's text and tokens; trimming goes by the array ``trim_by``."""
     return nested.join(
-        doc_tokens.select("block_id", F.col("text").alias("text_doc"), "tok_start", "tok_end", "tok_lower"),
+        doc_tokens.select("block_id", F.col("text").alias("text_doc"), "tok_start", "tok_end", F.col(trim_by).alias("tok_key")),
         "block_id",
     )
 
@@ -247,9 +240,22 @@ def denoise_column(ms: Column, trim_words=rules.TRIM_WORDS, stop_list=rules.STOP
                     & stop_mention_filter(m["text"], stop_list))
 
 
-def filter_noise_nested(nested: DataFrame, doc_tokens: DataFrame, **kw) -> DataFrame:
+def filter_noise_nested(nested: DataFrame, doc_tokens: DataFrame, trim_by: str = "tok_lower", **kw) -> DataFrame:
     """(block_id, ms) of denoised mentions, from nested overlap-free mentions."""
-    return _joined(nested, doc_tokens).select("block_id", denoise_column(F.col("ms"), **kw).alias("ms"))
+    return _joined(nested, doc_tokens, trim_by).select("block_id", denoise_column(F.col("ms"), **kw).alias("ms"))
+
+
+def filter_noise_by_pos(nested: DataFrame, documents: DataFrame, tokens: DataFrame, trim_pos=rules.TRIM_POS) -> DataFrame:
+    """Denoise mentions with the caller's tokens (block_id, start, end, pos), trimming by part of speech.
+
+    Alignment, length and stop-word filters are those of ``filter_noise``. While a span
+    has several tokens and the first one's ``pos`` is in ``trim_pos``, that token goes.
+    Documents without tokens keep no mention.
+    """
+    arrays = tokens.groupBy("block_id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "pos"))).alias("t")).select(
+        "block_id", F.col("t.start").alias("tok_start"), F.col("t.end").alias("tok_end"), F.col("t.pos").alias("tok_pos"))
+    found = filter_noise_nested(nested, documents.select("block_id", "text").join(arrays, "block_id"), "tok_pos", trim_words=trim_pos)
+    return found.select("block_id", F.inline("ms")).select("block_id", "mention_ord", "start", "end", "text", "type")
 
 
 def filter_noise(overlap_free: DataFrame, doc_tokens: DataFrame, **kw) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from spanlens.functions import rules
+from spanlens.functions.arrays import positions, round_even, span_tags
 
 ENTITY_TYPE = T.ArrayType(T.StructType([
     T.StructField("text", T.StringType()),
@@ -46,7 +47,7 @@ def class_weights(distribution: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.col("total").cast("string"), F.lit(" / "), F.col("n").cast("string")))
         .alias("calculation"),
         weight.alias("weight"),
-        F.bround(weight, 2).alias("weight_2dp"),
+        round_even(weight, 2).alias("weight_2dp"),
     )
 
 
@@ -108,51 +109,19 @@ def split_sizes(split: DataFrame) -> DataFrame:
     return split.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
 
 
-def placed_entities(entities: Column, tok_start: Column, tok_end: Column) -> Column:
-    """Entities (list order) whose start and end are token boundaries, with token indices."""
-    return F.filter(
-        F.transform(entities, lambda e: F.struct(
-            (F.array_position(tok_start, e["start"]) - 1).cast("int").alias("first"),
-            (F.array_position(tok_end, e["end"]) - 1).cast("int").alias("last"),
-            (e["start"] < e["end"]).alias("ok"),
-            e["type"].alias("type"),
-        )),
-        lambda p: p["ok"] & (p["first"] >= 0) & (p["last"] >= 0),
-    )
-
-
-def bio_tag_column(placed: Column, tok_text: Column) -> Column:
-    """BIO tag per token from placed entities; a later entity overwrites an earlier one.
+def bio_sequences(corpus: DataFrame, doc_tokens: DataFrame) -> DataFrame:
+    """(block_id, tokens, ner_tags) for every document of the nested corpus.
 
-    ``placed`` must be a column (not an expression), so it is computed once per row
-    rather than once per token.
+    Entities whose ends are not token boundaries are left out; a later entity overwrites
+    an earlier one.
     """
-
-    def tag_of(_t: Column, i: Column) -> Column:
-        return F.aggregate(
-            placed, F.lit("O"),
-            lambda acc, p: F.when(i == p["first"], F.concat(F.lit("B-"), p["type"]))
-            .when((i > p["first"]) & (i <= p["last"]), F.concat(F.lit("I-"), p["type"]))
-            .otherwise(acc),
-        )
-
-    # Referenced twice on purpose: a single reference would let the optimizer inline
-    # the placed-entity expression into the per-token lambda.
-    return F.when(F.size(placed) == 0, F.transform(tok_text, lambda t: F.lit("O"))).otherwise(
-        F.transform(tok_text, tag_of))
-
-
-def bio_sequences(corpus: DataFrame, doc_tokens: DataFrame) -> DataFrame:
-    """(block_id, tokens, ner_tags) for every document of the nested corpus."""
     j = corpus.select("block_id", "entities").join(
         doc_tokens.select("block_id", "tok_text", "tok_start", "tok_end"), "block_id")
-    placed = j.select("block_id", "tok_text",
-                      placed_entities(F.col("entities"), F.col("tok_start"), F.col("tok_end")).alias("_placed"))
-    return placed.select(
-        "block_id",
-        F.col("tok_text").alias("tokens"),
-        bio_tag_column(F.col("_placed"), F.col("tok_text")).alias("ner_tags"),
-    )
+    spans = F.arrays_zip(positions(F.col("entities.start"), F.col("tok_start")).alias("first"),
+                         positions(F.col("entities.end"), F.col("tok_end")).alias("last"), F.col("entities.type").alias("type"))
+    placed = j.select("block_id", "tok_text", F.filter(spans, lambda s: (s["first"] >= 0) & (s["last"] >= s["first"])).alias("spans"))
+    return placed.select("block_id", F.col("tok_text").alias("tokens"),
+                         span_tags(F.size("tok_text"), F.col("spans.first"), F.col("spans.last"), F.col("spans.type")).alias("ner_tags"))
 
 
 def bio_tags(sequences: DataFrame) -> DataFrame:
