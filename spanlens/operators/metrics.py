@@ -44,12 +44,12 @@ def _chunk_sides(decoded: DataFrame, group: list[str], order: str) -> tuple[Data
 
 
 def _matched_chunks(decoded: DataFrame, group: list[str], order: str) -> DataFrame:
-    """One row per distinct chunk of either side with is_gold / is_pred flags."""
+    """One row per distinct chunk of either side with its type and is_gold / is_pred flags."""
     gold, pred = _chunk_sides(decoded, group, order)
     keys = group + ["type", "first", "last"]
     return (
         gold.withColumn("g", F.lit(1)).join(pred.withColumn("p", F.lit(1)), keys, "full_outer")
-        .select(F.coalesce("g", F.lit(0)).alias("is_gold"), F.coalesce("p", F.lit(0)).alias("is_pred"))
+        .select("type", F.coalesce("g", F.lit(0)).alias("is_gold"), F.coalesce("p", F.lit(0)).alias("is_pred"))
     )
 
 
@@ -71,6 +71,14 @@ def entity_prf(decoded: DataFrame, group: list[str] | None = None, order: str =
                     F.col("n_gold").cast("long"), F.col("n_pred").cast("long"), F.col("n_correct").cast("long"))
 
 
+def class_report(pairs: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Precision, recall, F1 and counts of each entity class in gold/pred tag pairs, and of all together as ``ALL``."""
+    counts = _matched_chunks(pairs, group, order).rollup("type").agg(
+        F.sum("is_gold").alias("n_gold"), F.sum("is_pred").alias("n_pred"), F.sum(F.col("is_gold") * F.col("is_pred")).alias("n_correct"))
+    return counts.select(F.coalesce("type", F.lit("ALL")).alias("type"), *_prf(F.col("n_gold"), F.col("n_pred"), F.col("n_correct")),
+                         "n_gold", "n_pred", "n_correct")
+
+
 def token_accuracy(decoded: DataFrame) -> DataFrame:
     """Share of positions whose predicted tag equals the gold tag (0 when there are none)."""
     agg = decoded.agg(F.count(F.lit(1)).alias("n"), F.sum((F.col("gold") == F.col("pred")).cast("long")).alias("ok"))

@@ -274,6 +274,17 @@ def tagger_validation_metrics(spark, root):
     return spark.read.schema(", ".join(f"{c} {k}" for c, k in kinds.items())).json(f"{out}/metrics")
 
 
+def tagger_test_report(spark, root):
+    """How well a freshly trained tagger finds the entities of the test split, overall and per class."""
+    return training.tagger_test_job(spark, f"{root.rstrip('/')}/pubtator_blocks.parquet", work_dir(spark, "tagger_test_report"))
+
+
+def corpus_to_entity_database(spark, root):
+    """The whole way from the annotated corpus to entity records of the submitted texts."""
+    return training.entity_database_job(spark, f"{root.rstrip('/')}/pubtator_blocks.parquet", f"{root.rstrip('/')}/inference_docs.parquet",
+                                        work_dir(spark, "corpus_to_entity_database"))
+
+
 def latest_article_entities(spark, root):
     """The current entity index of the article topic: each article once, in its latest version."""
     envelopes = messages.read_envelopes(spark, f"{root.rstrip('/')}/article_messages.parquet")

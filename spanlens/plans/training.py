@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanlens.functions import rules
-from spanlens.operators import cleaning, dataset, extraction, metrics, tagger
+from spanlens.operators import cleaning, dataset, extraction, metrics, models, tagger
 from spanlens.plans import corpus as corpus_plan
 from spanlens.session import checkpoint_root
 from spanlens.sources import corpus_json, pubtator
@@ -176,6 +176,28 @@ def train_tagger_job(spark: SparkSession, corpus_path: str, out: str, **kw) -> T
     return TaggerRun(out, model, val.select("block_id", "token_idx", "gold", "pred"), m)
 
 
+def tagger_test_job(spark: SparkSession, corpus_path: str, out: str) -> DataFrame:
+    """Train a tagger, then score it on the test split, which the training never saw: overall and per entity class."""
+    run = train_tagger_job(spark, corpus_path, out)
+    test = spark.read.parquet(f"{out}/data/training_set").filter(F.col("split") == "test")
+    predict_sequences(run.model, test).write.mode("overwrite").parquet(f"{out}/test")
+    report = metrics.class_report(spark.read.parquet(f"{out}/test"), ["block_id"], "token_idx")
+    report.coalesce(1).write.mode("overwrite").json(f"{out}/test_report")
+    return spark.read.schema(report.schema).json(f"{out}/test_report")
+
+
+def entity_database_job(spark: SparkSession, corpus_path: str, texts_path: str, out: str) -> DataFrame:
+    """From an annotated corpus and plain texts to an entity database in ``out/records``.
+
+    The tagger is trained on the cleaned corpus and saved with its labels in
+    ``out/tagger``; the saved model then extracts the entities of every text that isn't
+    blank. Returns the JSON records read back.
+    """
+    train_tagger_job(spark, corpus_path, out)
+    records = models.entity_records(spark.read.parquet(texts_path), tagger.row_model(spark, f"{out}/tagger"))
+    return write_records(spark, records, f"{out}/records")
+
+
 def model_roundtrip_job(spark: SparkSession, corpus_path: str, out: str) -> DataFrame:
     """Train, save, load back; report status and whether labels and predictions agree."""
     run = train_tagger_job(spark, corpus_path, out)
