@@ -7,6 +7,7 @@ arrays stay small whatever the batch holds; a text is never cut.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -20,7 +21,12 @@ _ROOT = np.uint64(0x9E3779B97F4A7C13)
 
 
 def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so what a task makes of a batch stays small."""
+    """The same rows in smaller batches, so what a task makes of a batch stays small.
+
+    Workers are reused, and the tables of their last task often hold references to each
+    other, so they are dropped here before this task builds its own.
+    """
+    gc.collect()
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
