@@ -61,6 +61,9 @@ def ngram_buckets(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np
         offsets = np.concatenate([[0], np.cumsum([len(t) for t in part])])
         keep = codes != 32
         keep[1:] |= codes[:-1] != 32
+        # A text starts as if after a space, whatever the text before it ends with.
+        opening = offsets[:-1][np.diff(offsets) > 0]
+        keep[opening] = codes[opening] != 32
         new = np.concatenate([[0], np.cumsum(keep)])[offsets]
         has_letters = np.add.reduceat(np.append(codes != 32, False), offsets[:-1]) > 0 if len(codes) else np.zeros(len(part), bool)
         has_letters &= np.diff(offsets) > 0

@@ -4,20 +4,25 @@ Three patterns find credentials that announce themselves. Their values are label
 examples: for each kind a prefix tree of the examples is built and states whose
 continuations are statistically compatible (Hoeffding bound) are merged, which gives a
 probabilistic automaton of the format. Every other run of credential characters is
-then scored by how much likelier an automaton makes it than random characters.
+then scored by how much likelier an automaton makes it than the pairs of characters
+that are usual in the collection's words and numbers.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache
+from itertools import pairwise
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from spanlens.llm.words import sliced
 
@@ -147,42 +152,74 @@ def known_spans(text: str, raw: bytes) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-def learn_formats(docs: DataFrame, text: str = "text", max_examples: int = 500) -> dict[str, Automaton]:
+class Formats(dict[str, Automaton]):
+    """Learned credential formats by kind, and how often characters follow each other in ordinary runs.
+
+    Without ordinary runs every character counts as equally likely.
+    """
+
+    def __init__(self, automata: dict[str, Automaton], ordinary: Iterable[str] = (), weight: float = 50.0):
+        super().__init__(automata)
+        self.pairs = Counter(pair for run in ordinary for pair in pairwise("^" + run.translate(SYMBOL)))
+        self.first = Counter()
+        for (symbol, _), n in self.pairs.items():
+            self.first[symbol] += n
+        self.weight = weight
+
+    def usual(self, value: str) -> float:
+        """Log likelihood of a run among ordinary ones."""
+        return sum(math.log((self.pairs[a, b] / SIZE.get(b, 1) + self.weight / CHARACTERS) / (self.first[a] + self.weight))
+                   for a, b in pairwise("^" + value.translate(SYMBOL)))
+
+    def score(self, value: str) -> float:
+        """Mean gain in log likelihood by character over ordinary runs, for the best format."""
+        best = max((automaton.log_likelihood(value) for automaton in self.values()), default=-math.inf)
+        return (best - self.usual(value)) / len(value)
+
+
+def learn_formats(docs: DataFrame, text: str = "text", max_examples: int = 500, min_examples: int = 20, max_length: int = 200,
+                  ordinary_share: int = 64, max_ordinary: int = 20_000) -> Formats:
     """An automaton for each kind, from at most ``max_examples`` distinct values found in ``docs``.
 
-    The values with the smallest hashes are taken, so the choice doesn't depend on
-    how rows are dealt out. Kinds without examples are left out.
+    Values of more than ``max_length`` characters are no examples, and a kind with fewer
+    than ``min_examples`` gets no automaton: so few show no format. Ordinary runs are one
+    in ``ordinary_share`` of all others, up to ``max_ordinary``. Values with the smallest
+    hashes are taken, so the choice doesn't depend on how rows are dealt out.
     """
     def examples(batches):
         for batch in sliced(batches):
-            raw = batch.column(0).cast(pa.binary()).to_pylist()
-            found = [(KINDS[k], value) for r in raw if r for _, _, k, value in known_spans(r.decode(), r)]
+            found = set()
+            for raw in batch.column(0).cast(pa.binary()).to_pylist():
+                if raw:
+                    value = raw.decode()
+                    known = known_spans(value, raw)
+                    found |= {(KINDS[k], example) for _, _, k, example in known}
+                    found |= {("", m[0]) for m in CANDIDATE.finditer(value)
+                              if crc32(m[0].encode()) % ordinary_share == 0 and all(m.end() <= a or b <= m.start() for a, b, _, _ in known)}
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)], names=["kind", "value"])
 
-    values = docs.select(text).mapInArrow(examples, "kind string, value string").where(F.length("value") <= 200).distinct()
-    chosen = reduce(DataFrame.union, (values.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value").limit(max_examples)
-                                      for k in KINDS)).collect()
-    by_kind = {k: sorted(r["value"] for r in chosen if r["kind"] == k) for k in KINDS}
-    return {k: infer(v) for k, v in by_kind.items() if v}
-
-
-def format_score(value: str, formats: dict[str, Automaton]) -> float:
-    """Mean gain in log likelihood by character over random characters, for the best format."""
-    return max((a.log_likelihood(value) for a in formats.values()), default=-math.inf) / len(value) + math.log(CHARACTERS)
+    values = docs.select(text).mapInArrow(examples, "kind string, value string").where(F.length("value") <= max_length).distinct()
+    nth = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
+    # This first limit lets every task drop what is surely too much before the values meet.
+    chosen = values.withColumn("nth", nth).where(F.col("nth") <= max(max_examples, max_ordinary)).where(
+        (F.col("kind") == "") & (F.col("nth") <= max_ordinary) | (F.col("nth") <= max_examples)).collect()
+    by_kind = {k: sorted(r["value"] for r in chosen if r["kind"] == k) for k in (*KINDS, "")}
+    return Formats({k: infer(by_kind[k]) for k in KINDS if len(by_kind[k]) >= min_examples}, by_kind[""])
 
 
 def scan(docs: DataFrame, formats: dict[str, Automaton], text: str = "text", min_score: float = 0.5) -> DataFrame:
     """``docs`` with ``secrets``: array of kind, start and end (code points, end exclusive).
 
     Matches of the patterns are always kept, also where they overlap. Runs of 6
-    or more credential characters, the length of the shortest labelled values, are added as kind ``format`` if a learned format makes them likelier than
-    random characters by ``min_score`` nats a character. A run around a match counts
+    or more credential characters, the length of the shortest labelled values, are added as
+    kind ``format`` if a learned format makes them likelier than the collection's ordinary
+    runs do, by ``min_score`` nats a character. A run around a match counts
     whole; one inside a match is not repeated. Spans come by start, then by kind. Null and empty
     texts have none. A ``secrets`` column in the input is replaced.
     """
     docs = docs.drop("secrets")
     schema = docs.select("*", F.array().cast("array<struct<kind:string,start:int,end:int>>").alias("secrets")).schema
-    shared = docs.sparkSession.sparkContext.broadcast(formats)
+    shared = docs.sparkSession.sparkContext.broadcast(formats if isinstance(formats, Formats) else Formats(formats))
     kinds, learned = [*KINDS, "format"], bool(formats)
 
     def secrets(raw: bytes | None, score: Callable[[str], float]) -> list[dict]:
@@ -198,9 +235,9 @@ def scan(docs: DataFrame, formats: dict[str, Automaton], text: str = "text", min
         return [{"kind": kinds[k], "start": a, "end": b} for a, b, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
     def run(batches):
-        automata = shared.value
+        formats = shared.value
         # Most runs are words that come again and again.
-        score = lru_cache(100_000)(lambda value: format_score(value, automata))
+        score = lru_cache(100_000)(formats.score)
         for batch in sliced(batches):
             raw = batch.column(batch.schema.get_field_index(text)).cast(pa.binary()).to_pylist()
             found = pa.array([secrets(r, score) for r in raw],
