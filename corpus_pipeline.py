@@ -17,6 +17,16 @@ from spanlens.llm.queries import rank_file, table
 from spanlens.llm.storage import stored
 
 
+def aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with every column that a stage doesn't use packed away, so that no name can clash with the stage's own."""
+    return docs.select(*used, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in used)).alias("passed_on"))
+
+
+def restored(found: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` again, after ``aside``."""
+    return found.select(*(F.col(c) if c in used else F.col(f"passed_on.`{c}`") for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without any letter. Fill in missing ``lang``.
 
@@ -25,8 +35,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language_id.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.predict(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = language_id.predict(aside(docs, "text", "lang"), model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return restored(found.withColumn("lang", F.coalesce("lang", "lang_pred")), docs, "text", "lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,15 +47,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.decontaminate(docs, table(spark, sf_dir, "benchmark"))
-    return found.where("n_hit = 0").select(*docs.columns)
+    found = decontamination.decontaminate(aside(docs, "text"), table(spark, sf_dir, "benchmark"))
+    return restored(found.where("n_hit = 0"), docs, "text")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets replaced by a mark and ``n_chars`` brought up to date."""
-    found = secret_scan.scan(docs, secret_scan.learn_formats(docs))
-    clean = secret_scan.redact(found.withColumn("changed", F.size("secrets") > 0))
-    return clean.withColumn("n_chars", F.when(F.col("changed"), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    found = secret_scan.scan(aside(docs, "text", "n_chars"), secret_scan.learn_formats(docs)).withColumn("changed", F.size("secrets") > 0)
+    n_chars = F.when(F.col("changed"), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return restored(secret_scan.redact(found).withColumn("n_chars", n_chars), docs, "text", "n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
