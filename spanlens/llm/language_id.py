@@ -22,7 +22,7 @@ from spanlens.llm.words import sliced
 UNDETERMINED = "und"
 BUCKET_BITS = 15
 ORDERS = (1, 2, 3)
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 16
 
 
 @dataclass(frozen=True)
