@@ -2,14 +2,18 @@
 
 A dictionary of up to ``TASK_TERMS`` terms is sent to the tasks once and matched
 inside each row, so only hits leave the row and nothing is shuffled; the same plan
-runs on a batch table and on a stream. A larger dictionary stays distributed: the
-n-grams of every distinct text are joined with the terms.
+runs on a batch table and on a stream. A larger dictionary stays distributed. On a
+table the n-grams of every distinct text are joined with the terms. On a stream a bit
+filter of fixed size, made from the terms' checksums, first drops the n-grams that are
+no terms inside the row, and a join with the terms settles the few that are left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +22,7 @@ from pyspark.sql import types as T
 from spanlens.functions.text import assemble_text, token_arrays, tokenize_text
 
 TASK_TERMS = 500_000
+FILTER_BITS = 1 << 28
 TERM_COPIES = 32
 
 FOUND_TYPE = "array<struct<start:int,end:int,term:string,type:string>>"
@@ -29,11 +34,12 @@ MATCH_TYPE = T.StructType([
 ])
 
 
-def prepared_terms(terms: DataFrame, limit: int = TASK_TERMS) -> Callable[[Column], Column] | None:
-    """A function from a text column to its matches, or None for a dictionary above ``limit`` terms.
+def prepared_terms(terms: DataFrame, limit: int | None = None) -> Callable[[Column], Column] | None:
+    """A function from a text column to its matches, or None for a dictionary above ``limit`` (``TASK_TERMS``) terms.
 
     Reads the dictionary once; callers reuse the result for every batch or micro-batch.
     """
+    limit = TASK_TERMS if limit is None else limit
     rows = terms.select("term", "n_tokens", "type").limit(limit + 1).collect()
     if len(rows) > limit:
         return None
@@ -86,20 +92,48 @@ def _joined_matches(docs: DataFrame, terms: DataFrame, text_col: str) -> DataFra
     return docs.join(found, "_text_id").drop("_text_id")
 
 
+def _likely_terms(terms: DataFrame) -> Callable[[Column], Column]:
+    """A function from a text column to its n-grams that pass the bit filter of the terms."""
+    lengths = sorted(r.n_tokens for r in terms.select("n_tokens").distinct().collect())
+    bit = (F.crc32(F.encode("term", "UTF-8")) % FILTER_BITS).alias("bit")
+    # One row for each used group of 64 bits, so the size of the filter bounds what is collected.
+    words = terms.select(bit).groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("mask")).toPandas()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words["word"].to_numpy(np.int64)] = words["mask"]
+    shared = terms.sparkSession.sparkContext.broadcast(bits.tobytes())
+
+    def found(texts: pa.Array) -> pa.Array:
+        used, rows = shared.value, []
+        for text in texts.to_pylist():
+            tokens, starts, ends = tokenize_text(text)
+            tokens = [t.lower() for t in tokens]
+            rows.append([])
+            for n in lengths:
+                for i in range(len(tokens) - n + 1):
+                    phrase = " ".join(tokens[i:i + n])
+                    place = crc32(phrase.encode()) % FILTER_BITS
+                    if used[place >> 3] >> (place & 7) & 1:
+                        rows[-1].append({"start": starts[i], "end": ends[i + n - 1], "term": phrase, "match_text": text[starts[i]:ends[i + n - 1]]})
+        return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("term", pa.string()), ("match_text", pa.string())])))
+
+    return F.arrow_udf(found, "array<struct<start:int,end:int,term:string,match_text:string>>").asNondeterministic()
+
+
 def match_dictionary(docs: DataFrame, terms: DataFrame, keys: list[str], text_col: str = "text",
                      prepared: Callable[[Column], Column] | None = None) -> DataFrame:
     """Every whole-token, case-insensitive occurrence of a term.
 
     Returns ``keys`` plus start, end (code points), match_text (original case),
-    match_type and the term. Overlapping and nested occurrences are all kept. On a
-    stream the dictionary may have ``TASK_TERMS`` terms at most.
+    match_type and the term. Overlapping and nested occurrences are all kept.
     """
     matcher = prepared or prepared_terms(terms)
     docs = docs.select(*keys, F.col(text_col).alias("_text"))
     if matcher is not None:
         found = docs.withColumn("_found", matcher(F.col("_text")))
     elif docs.isStreaming:
-        raise ValueError(f"a stream can be matched with {TASK_TERMS} terms at most")
+        likely = docs.select(*keys, _likely_terms(terms)(F.col("_text")).alias("_found")).select(*keys, F.inline("_found"))
+        return likely.join(terms.select("term", F.col("type").alias("match_type")), "term").select(*keys, "start", "end", "match_text", "match_type", "term")
     else:
         found = _joined_matches(docs, terms, "_text")
     # Texts are cut inside the row, so the rows of single matches don't carry them.

@@ -79,6 +79,24 @@ def class_report(pairs: DataFrame, group: list[str], order: str) -> DataFrame:
                          "n_gold", "n_pred", "n_correct")
 
 
+def span_comparison(gold: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+    """How many gold spans are among the found ones: one row per gold ``type``, and ``ALL``.
+
+    Spans are equal if their ``keys`` are. Found spans have no class, so n_pred,
+    precision and f1 are null but for ``ALL``, which is there even without any span.
+    """
+    hits = found.groupBy(*keys).agg(F.count("*").alias("n_pred"))
+    classes = gold.select("type", *keys).join(hits.select(*keys, F.lit(1).alias("hit")), keys, "left").select(
+        "type", F.lit(1).alias("gold"), F.coalesce("hit", F.lit(0)).alias("correct"), F.lit(0).cast("long").alias("pred"))
+    found_spans = hits.agg(F.coalesce(F.sum("n_pred"), F.lit(0)).alias("pred")).select(F.lit(None).cast("string").alias("type"), F.lit(0).alias("gold"), F.lit(0).alias("correct"), "pred")
+    per_class = classes.union(found_spans).select(F.explode(F.array("type", F.lit("ALL"))).alias("type"), "gold", "correct", "pred").where("type is not null")
+    n = per_class.groupBy("type").agg(F.sum("gold").alias("n_gold"), F.sum("pred").alias("n_pred"), F.sum("correct").alias("n_correct"))
+    precision, recall, f1 = _prf(F.col("n_gold"), F.col("n_pred"), F.col("n_correct"))
+    overall = F.col("type") == "ALL"
+    return n.select("type", "n_gold", F.when(overall, F.col("n_pred")).alias("n_pred"), "n_correct",
+                    F.when(overall, precision).alias("precision"), recall, F.when(overall, f1).alias("f1"))
+
+
 def token_accuracy(decoded: DataFrame) -> DataFrame:
     """Share of positions whose predicted tag equals the gold tag (0 when there are none)."""
     agg = decoded.agg(F.count(F.lit(1)).alias("n"), F.sum((F.col("gold") == F.col("pred")).cast("long")).alias("ok"))

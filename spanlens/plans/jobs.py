@@ -390,3 +390,9 @@ def encode_enriched(spark, root):
 def dictionary_term_counts(spark, root):
     """Which dictionary terms occur in the corpus, how often, and in how many documents."""
     return matching.term_counts(pubtator.pubtator_documents(_blocks(spark, root)), dictionary_load(spark, root))
+
+
+def dictionary_gold_comparison(spark, root):
+    """How well dictionary matching finds the annotated entities of the cleaned corpus."""
+    gold = _clean(spark, root).select("block_id", F.inline("entities"))
+    return metrics.span_comparison(gold, dictionary_match(spark, root), ["block_id", "start", "end"])

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "spanlens",
                   extra: dict | None = None, driver_memory: str = "16g") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, Arrow, no UI.
+    """A session with the settings the jobs assume: UTC, AQE, Arrow, stream state in RocksDB, no UI.
 
     In local mode the driver JVM runs every task, so its heap is the memory knob. The
     number of shuffle partitions is left to the cluster's settings unless given; a
@@ -26,6 +26,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Stream state lives on disk next to the executor, with only its changes sent to the checkpoint.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

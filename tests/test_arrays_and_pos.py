@@ -3,6 +3,7 @@
 import random
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from spanlens.functions.arrays import longest_first, positions, round_even, span_tags
@@ -59,3 +60,12 @@ def test_class_report_adds_up(spark):
     counts = {kind: (r.n_gold, r.n_pred, r.n_correct) for kind, r in rows.items()}
     assert counts == {"A": (2, 1, 1), "B": (1, 1, 0), "C": (0, 1, 0), "ALL": (3, 3, 1)}
     assert rows["A"].precision == 1.0 and rows["A"].recall == 0.5 and rows["C"].recall == 0.0 and rows["B"].f1 == 0.0
+
+
+def test_found_spans_against_gold(spark):
+    gold = spark.createDataFrame([("A", 1, 0, 3), ("A", 1, 5, 9), ("B", 2, 0, 3)], "type string, d int, start int, end int")
+    found = spark.createDataFrame([(1, 0, 3), (2, 0, 4), (3, 0, 3), (1, 0, 9)], "d int, start int, end int")
+    rows = {r.type: tuple(r)[1:] for r in metrics.span_comparison(gold, found, ["d", "start", "end"]).collect()}
+    assert rows == {"A": (2, None, 1, None, 0.5, None), "B": (1, None, 0, None, 0.0, None), "ALL": (3, 4, 1, 0.25, 1 / 3, pytest.approx(2 / 7))}
+    nothing = metrics.span_comparison(gold.limit(0), found.limit(0), ["d", "start", "end"]).collect()
+    assert [tuple(r) for r in nothing] == [("ALL", 0, 0, 0, 0.0, 0.0, 0.0)]

@@ -39,6 +39,17 @@ def test_stream_match_equals_batch(spark, data_root):
     assert _rows(streamed, FLAT) == _rows(batch, FLAT)
 
 
+def test_stream_with_a_large_dictionary_equals_batch(spark, data_root, monkeypatch):
+    env, terms = _inputs(spark, data_root)
+    batch = _rows(matching.flatten_entities(messages.decode_articles(env), terms), FLAT)
+    monkeypatch.setattr(matching, "TASK_TERMS", 10)
+    base = tempfile.mkdtemp(prefix="spanlens-test-")
+    enrich.publish_envelopes(env, f"{base}/topic", segments=2)
+    stamped = enrich.stream_match(enrich.stream_source(spark, f"{base}/topic", max_files_per_trigger=1), terms)
+    enrich.start_table_sink(stamped, f"{base}/out", f"{base}/ck", "availableNow").awaitTermination()
+    assert _rows(spark.read.parquet(f"{base}/out"), FLAT) == batch
+
+
 def test_service_restart_neither_loses_nor_doubles(spark, data_root):
     env, terms = _inputs(spark, data_root)
     base = tempfile.mkdtemp(prefix="spanlens-test-")
