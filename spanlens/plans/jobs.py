@@ -16,7 +16,7 @@ from spanlens.functions.text import assemble_text as assemble_text_column
 from spanlens.operators import cleaning, dataset, extraction, matching, metrics, subwords
 from spanlens.plans import corpus as corpus_plan
 from spanlens.plans import training
-from spanlens.session import work_dir
+from spanlens.session import spread, work_dir
 from spanlens.sources import corpus_json, messages, pubtator
 from spanlens.sources.dictionary import dictionary_load as load_terms
 
@@ -26,7 +26,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _blocks(spark, root):
-    return pubtator.read_blocks(spark, f"{root.rstrip('/')}/pubtator_blocks.parquet")
+    return spread(pubtator.read_blocks(spark, f"{root.rstrip('/')}/pubtator_blocks.parquet"))
 
 
 # ----- corpus ingest and cleaning -------------------------------------------------
@@ -363,7 +363,7 @@ def dictionary_match(spark, root):
 
 
 def decode_articles(spark, root):
-    return messages.decode_articles(messages.read_envelopes(spark, f"{root.rstrip('/')}/article_messages.parquet"))
+    return messages.decode_articles(spread(messages.read_envelopes(spark, f"{root.rstrip('/')}/article_messages.parquet")))
 
 
 def assemble_text(spark, root):

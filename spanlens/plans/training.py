@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from spanlens.functions import rules
 from spanlens.operators import cleaning, dataset, extraction, metrics, models, tagger
 from spanlens.plans import corpus as corpus_plan
-from spanlens.session import checkpoint_root
+from spanlens.session import checkpoint_root, spread
 from spanlens.sources import corpus_json, pubtator
 
 BIO_SCHEMA = T.StructType([
@@ -29,8 +29,8 @@ BIO_SCHEMA = T.StructType([
 
 def _read_corpus_source(spark: SparkSession, corpus_path: str) -> DataFrame:
     if corpus_path.endswith(".parquet"):
-        return pubtator.read_blocks(spark, corpus_path)
-    return pubtator.read_pubtator_text(spark, corpus_path)
+        return spread(pubtator.read_blocks(spark, corpus_path))
+    return spread(pubtator.read_pubtator_text(spark, corpus_path))
 
 
 @dataclass

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "spanlens",
@@ -67,3 +67,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/spanlens-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """``table`` dealt out to all cores if it comes from fewer files than there are cores.
+
+    A small file is read by one task, which would then do all the row-local work too.
+    Large tables have more files and stay as they are.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if len(table.inputFiles()) < cores else table
