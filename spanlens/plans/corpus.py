@@ -7,6 +7,7 @@ corpus-wide rule sees the whole corpus; everything is one lazy plan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -46,12 +47,18 @@ class CleaningFrames:
     doc_tokens: DataFrame
 
 
-def cleaning_frames(blocks: DataFrame) -> CleaningFrames:
+def cleaning_frames(blocks: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda mentions: mentions) -> CleaningFrames:
+    """All steps of the plan over a block table.
+
+    ``keep`` is applied to the mentions once their surface conflicts are settled. A job
+    with several outputs passes a function that writes them, so that the corpus is parsed
+    and its conflicts are looked up once.
+    """
     documents = pubtator.pubtator_documents(blocks)
     raw = pubtator.pubtator_mentions(blocks)
     mapped = cleaning.map_semantic_types(raw)
     conflicts = cleaning.surface_type_conflicts(mapped)
-    resolved = cleaning.resolve_ambiguity(mapped, conflicts)
+    resolved = keep(cleaning.resolve_ambiguity(mapped, conflicts))
     majority = cleaning.concept_majority(resolved)
     relabeled = cleaning.relabel_by_concept(resolved, majority)
     overlap_free = cleaning.resolve_overlaps_nested(relabeled)
@@ -74,14 +81,15 @@ def _nested_output(documents: DataFrame, ms: DataFrame, fields: list[str], schem
     )
 
 
-def clean_corpus(blocks: DataFrame, denoise: bool = True) -> DataFrame:
+def clean_corpus(blocks: DataFrame, denoise: bool = True, frames: CleaningFrames | None = None) -> DataFrame:
     """Nested clean documents: block_id, pmid, text, entities.
 
     With ``denoise`` the entities are {text, type, start, end} after token
     alignment, trimming and filters; without it they are the overlap-free spans
     {start, end, text, type, concept_id} with their original offsets and text.
+    ``frames`` are the steps over these blocks if the caller has them already.
     """
-    f = cleaning_frames(blocks)
+    f = frames or cleaning_frames(blocks)
     if denoise:
         denoised = cleaning.filter_noise_nested(f.overlap_free, f.doc_tokens)
         return _nested_output(f.documents, denoised, ["text", "type", "start", "end"], CLEAN_ENTITY)

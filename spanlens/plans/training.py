@@ -72,9 +72,9 @@ def training_frames(blocks: DataFrame, clean: DataFrame | None = None) -> Traini
 def clean_corpus_job(spark: SparkSession, corpus_path: str, out: str, denoise: bool = True) -> DataFrame:
     """Clean a corpus into ``out/corpus`` (JSON documents) and ``out/report``; return the corpus read back."""
     blocks = _read_corpus_source(spark, corpus_path)
-    f = corpus_plan.cleaning_frames(blocks)
+    f = corpus_plan.cleaning_frames(blocks, keep=materialize)
     corpus_plan.cleaning_report(f.conflicts, f.majority).coalesce(1).write.mode("overwrite").json(f"{out}/report")
-    clean = corpus_plan.clean_corpus(blocks, denoise=denoise)
+    clean = corpus_plan.clean_corpus(blocks, denoise, f)
     corpus_json.write_corpus(clean, f"{out}/corpus")
     schema = corpus_json.DOCUMENT if denoise else T.StructType([
         T.StructField("block_id", T.LongType()), T.StructField("pmid", T.StringType()),
@@ -151,7 +151,7 @@ def _fit(training_set: DataFrame, labels: list[str], class_weights: DataFrame, s
     spark = training_set.sparkSession
     vocab = spark.createDataFrame([(i, x) for i, x in enumerate(labels)], "label_id int, label string")
     weights = dataset.tag_weights(vocab, class_weights)
-    rows = tagger.token_rows(training_set.filter(F.col("split") == split), ["block_id"])
+    rows = tagger.token_rows(spread(training_set.filter(F.col("split") == split)), ["block_id"])
     return tagger.train_tagger(rows, labels, weights, **kw)
 
 
