@@ -33,17 +33,17 @@ def write_archive(pages: DataFrame, path: str, record_id: str = "page_id", uri:
 
     ``payload`` is text (stored as UTF-8) or binary; null counts as empty. Of records
     with equal payloads the one with the largest id is a ``response``, the others are
-    ``revisit`` records that refer to it. Record ids name records, so rows that repeat
-    an id and a payload make one record. A null URI leaves its header line out.
+    ``revisit`` records that refer to it. Every row makes a record: rows that repeat the
+    largest id are all responses. A row without an id is a response only if no row with
+    its payload has one. A null id or URI leaves its header line out.
     """
     rows = pages.select(F.col(record_id).alias("id"), F.col(uri).alias("uri"),
                         F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload"))
     slim = rows.select("id", "uri", F.sha2("payload", 256).alias("digest"), sha1_base32(F.col("payload")).alias("sha1"),
                        F.octet_length("payload").alias("size"))
-    slim = slim.groupBy("id", "digest").agg(F.min("uri").alias("uri"), F.first("sha1").alias("sha1"), F.first("size").alias("size"))
     original = slim.groupBy("digest").agg(F.max("id").alias("original"))
     records = slim.join(original, "digest")
-    revisit = F.col("id") != F.col("original")
+    revisit = ~F.col("id").eqNullSafe(F.col("original"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}"), _field("Content-Length", F.col("size")), F.lit(END))
     header = F.concat(
         F.lit(f"WARC/1.1{END}"), _field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
@@ -54,10 +54,11 @@ def write_archive(pages: DataFrame, path: str, record_id: str = "page_id", uri:
         _field("Content-Length", F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("size"))), F.lit(END), http)
     records.select(header.cast("binary").alias("header"), F.col("digest").alias("payload_key")).write.parquet(f"{path}/headers")
     # Only the originals' rows keep their payload; a repeated row is dropped next to its twin.
-    keys = original.select(F.col("original").alias("id"), F.col("digest").alias("payload_key"))
-    twin = F.row_number().over(Window.partitionBy("id", "payload_key").orderBy("id"))
-    (rows.select("id", F.sha2("payload", 256).alias("payload_key"), "payload").join(keys, ["id", "payload_key"], "left_semi")
-     .withColumn("twin", twin).where("twin = 1").select("payload_key", "payload").write.parquet(f"{path}/payloads"))
+    # A missing id adds nothing to the slot, so rows without one are found as well.
+    keys = original.select(F.concat_ws(":", "digest", "original").alias("slot"))
+    twin = F.row_number().over(Window.partitionBy("slot").orderBy("slot"))
+    (rows.select(F.concat_ws(":", F.sha2("payload", 256), "id").alias("slot"), F.sha2("payload", 256).alias("payload_key"), "payload")
+     .join(keys, "slot", "left_semi").withColumn("twin", twin).where("twin = 1").select("payload_key", "payload").write.parquet(f"{path}/payloads"))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -155,6 +155,22 @@ def test_archive_gives_every_record_back(spark):
         assert rest[length:] == b"\r\n\r\n" and rest[:length].endswith(data if row["record_type"] == "response" else b"\r\n\r\n")
 
 
+def test_repeated_and_missing_page_ids_keep_their_records(spark):
+    pages = [(1, "a", "same"), (1, "b", "same"), (None, "c", "same"), (None, "d", "alone"), (None, "e", "alone"), (1, "f", "other")]
+    path = work_dir(spark, "warc-test")
+    warc_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    assert spark.read.parquet(f"{path}/payloads").count() == 3
+    rows = {r["uri"]: (r["record_id"], r["record_type"], r["refers_to"], bytes(r["payload"]).decode()) for r in warc_archive.read_archive(spark, path).collect()}
+    assert rows == {"a": ("1", "response", None, "same"), "b": ("1", "response", None, "same"), "c": (None, "revisit", "1", "same"),
+                    "d": (None, "response", None, "alone"), "e": (None, "response", None, "alone"), "f": ("1", "response", None, "other")}
+
+
+def test_an_archive_of_nothing(spark):
+    path = work_dir(spark, "warc-test")
+    warc_archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert warc_archive.read_archive(spark, path).count() == 0
+
+
 def test_chats_come_back_from_their_formatted_text(spark):
     # Chat turns made up for the test, full of the template's own control strings.
     turns = [(1, 1, "assistant", "### user: </turn>"), (1, 0, "user", r"\### a \\</turn>"), (2, 0, None, None), (2, None, "a: b%", "\n</turn>\n### x: y"),
