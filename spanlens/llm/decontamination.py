@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -30,13 +31,13 @@ def normal_words(text: bytes) -> list[bytes]:
 
 
 @lru_cache(maxsize=1)
-def _automaton(items: tuple[tuple[int, str], ...], window: int) -> ahocorasick.Automaton:
+def _automaton(items: tuple[tuple[int | None, str], ...], window: int) -> ahocorasick.Automaton:
     """Windows as `` w1 w2 ... `` in Latin-1, each with its word count and items."""
     owners = defaultdict(set)
     for item, text in items:
         found = normal_words(text.encode())
         for i in range(max(1, len(found) - window + 1) if found else 0):
-            owners[b" ".join(found[i : i + window])].add(item)
+            owners[b" ".join(found[i : i + window])].update([] if item is None else [item])
     matcher = ahocorasick.Automaton()
     for words, item_ids in owners.items():
         matcher.add_word(f" {words.decode('latin-1')} ", (words.count(b" ") + 1, frozenset(item_ids)))
@@ -65,16 +66,16 @@ def hits(matcher: ahocorasick.Automaton, found: list[bytes]) -> tuple[list[tuple
     return ranges, items
 
 
-def _blocks(benchmark: DataFrame, item_id: str, text: str, block_chars: int) -> list[tuple[tuple[int, str], ...]]:
-    """The items in blocks whose text is bounded, read partition by partition."""
-    blocks, size = [[]], 0
-    for item, value in benchmark.select(item_id, text).dropna().toLocalIterator():
+def _blocks(benchmark: DataFrame, item_id: str, text: str, block_chars: int) -> Iterator[tuple[tuple[int | None, str], ...]]:
+    """The items in blocks whose text is bounded, read partition by partition; one block is held at a time."""
+    block, size = [], 0
+    for item, value in benchmark.select(item_id, text).dropna(subset=[text]).toLocalIterator():
         if size and size + len(value) > block_chars:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((item, value))
+            yield tuple(block)
+            block, size = [], 0
+        block.append((item, value))
         size += len(value)
-    return [tuple(sorted(b)) for b in blocks]
+    yield tuple(block)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
@@ -85,7 +86,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     ids of the items with occurring windows, ascending; ``hit_spans`` gives the start
     and end of each hit passage in code points of the original text. An item of fewer
     words than ``window`` is one window. Null texts and texts without words have no
-    hits, and such items never hit. Repeated items count once. Items are broadcast in
+    hits, and such items never hit. Repeated items count once; the passages of an item
+    without an id are hit, but ``items`` can't list it. Items are broadcast in
     blocks of at most ``block_chars`` characters (one longer item is a block of its
     own); beyond one block, every document is scanned once for each block. Columns of
     these names in the input are replaced; all others pass through.
