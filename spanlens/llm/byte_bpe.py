@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.llm.words import sliced
+from spanlens.llm.words import release_memory, sliced
 
 MEMO_ENTRIES = 300_000
 # White space of the split pattern (the Unicode property White_Space).
@@ -163,11 +163,6 @@ class ByteBpe:
         return self.bytes[np.repeat(shift, lengths) + np.arange(lengths.sum())].tobytes()
 
 
-@lru_cache(maxsize=2)
-def _encoder(ranks: bytes) -> ByteBpe:
-    return ByteBpe(ranks)
-
-
 def encode(docs: DataFrame, ranks: bytes, text: str = "text", keep_ids: bool = True) -> DataFrame:
     """``docs`` with ``n_tokens``, the digests of ids and decoded bytes, and ``token_ids``.
 
@@ -184,7 +179,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", keep_ids: bool = T
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
-        bpe = _encoder(shared.value)
+        bpe = ByteBpe(shared.value)
         for batch in sliced(batches):
             ids = [bpe.encode(t or "") for t in batch.column(batch.schema.get_field_index(text)).to_pylist()]
             columns = [pa.array([len(x) // 4 for x in ids], pa.int64()),
@@ -194,5 +189,8 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", keep_ids: bool = T
                 offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
                 columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4"))))
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, *own])
+        # The memo tables would stay in the worker, whatever it does next.
+        del bpe
+        release_memory()
 
     return docs.mapInArrow(run, schema)

@@ -7,6 +7,7 @@ arrays stay small whatever the batch holds; a text is never cut.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,16 +21,28 @@ SEED = 20240607
 _ROOT = np.uint64(0x9E3779B97F4A7C13)
 
 
+def release_memory() -> None:
+    """Give memory that Python, Arrow and the C library keep for later back to the system.
+
+    Workers are reused, and what a task leaves in them adds up next to the JVM.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so what a task makes of a batch stays small.
 
-    Workers are reused, and the tables of their last task often hold references to each
-    other, so they are dropped here before this task builds its own.
+    The tables of a worker's last task are dropped before this task builds its own.
     """
-    gc.collect()
+    release_memory()
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    release_memory()
 
 
 class Words(NamedTuple):
