@@ -1,9 +1,10 @@
 """Language-model scoring with a Brown class-based bigram model.
 
 Exchange clustering assigns words to classes so that class bigrams predict the corpus
-best. The most frequent words are moved one by one; all other words move together
-with the words that share their ending, so every word has a class without a table of
-all words. A token's probability is that of its class after the previous class, times
+best. It starts on the driver with the most frequent words, moved one by one, and groups
+of words that share an ending. Then every common word is moved by its own neighbours,
+counted over the whole corpus, in passes that Spark spreads over the words. Words too
+rare for the table of common words keep the class of their ending. A token's probability is that of its class after the previous class, times
 that of the word within its class, mixed with plain word frequencies. Word counts
 cover the whole training corpus; scoring looks frequent words up in a broadcast table
 of bounded size and joins the others.
@@ -27,8 +28,11 @@ ENDINGS = 511
 UNITS = SINGLE_WORDS + ENDINGS + 1
 END_UNIT = UNITS - 1
 COMMON_WORDS = 250_000
+END_CLASS = 0
 MERGE_AT = 4_000_000
 ADDED = 0.1
+STAY = 2.0
+WORD_BLOCK = 2048
 
 
 @dataclass(frozen=True)
@@ -38,9 +42,8 @@ class ClassModel:
     counts: DataFrame
     common: np.ndarray
     common_log: np.ndarray
-    single: np.ndarray
-    single_unit: np.ndarray
-    unit_class: np.ndarray
+    common_class: np.ndarray
+    ending_class: np.ndarray
     factor: np.ndarray
     tokens: int
     distinct: int
@@ -73,6 +76,12 @@ def _units(found: Words, single: np.ndarray, single_unit: np.ndarray) -> np.ndar
     return np.insert(units, found.ptr[1:], END_UNIT)
 
 
+def _classes(found: Words, common: np.ndarray, common_class: np.ndarray, ending_class: np.ndarray) -> np.ndarray:
+    """Classes of all tokens of the texts, each text closed by the end token."""
+    own = _lookup(common, common_class, found.hashes.view(np.int64), ending_class[endings(found)])
+    return np.insert(own, found.ptr[1:], END_CLASS)
+
+
 def word_counts(texts: DataFrame, text: str) -> DataFrame:
     """``word`` (hash), ``ending`` and ``n`` over all texts; each text adds one end token."""
     def merge(parts):
@@ -118,6 +127,97 @@ def _bigrams(texts: DataFrame, text: str, single: np.ndarray, single_unit: np.nd
     return matrix.reshape(UNITS, UNITS)
 
 
+def _class_bigrams(texts: DataFrame, text: str, classes: int, *assigned: np.ndarray) -> np.ndarray:
+    """How often each class follows each other class, over all texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(assigned)
+
+    def count(batches):
+        total = np.zeros(classes * classes, np.int64)
+        for batch in sliced(batches):
+            for found in words(batch.column(0)):
+                own = np.concatenate([[END_CLASS], _classes(found, *shared.value)])
+                total += np.bincount(own[:-1] * classes + own[1:], minlength=len(total))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["pair", "n"])
+
+    table = texts.select(text).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    matrix = np.zeros(classes * classes)
+    matrix[table["pair"]] = table["n"]
+    return matrix.reshape(classes, classes)
+
+
+def neighbours(texts: DataFrame, text: str, classes: int, *assigned: np.ndarray) -> DataFrame:
+    """``word`` (place among the common words), ``slot`` and ``n``: how often a class stands next to a word.
+
+    Slots below ``classes`` count the classes before the word, the others those after it.
+    A word has a row for each task that met it.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(assigned)
+    slots = 2 * classes
+
+    def merge(parts):
+        key, n = (np.concatenate(x) for x in zip(*parts))
+        key, back = np.unique(key, return_inverse=True)
+        return key, np.bincount(back, n, len(key)).astype(np.int64)
+
+    def rows(key, n):
+        return pa.RecordBatch.from_arrays([pa.array((key // slots).astype(np.int32)), pa.array((key % slots).astype(np.int16)), pa.array(n)],
+                                          names=["word", "slot", "n"])
+
+    def count(batches):
+        common = shared.value[0]
+        parts, size = [], 0
+        for batch in sliced(batches):
+            for found in words(batch.column(0)):
+                own = np.concatenate([[END_CLASS], _classes(found, *shared.value), [END_CLASS]])
+                place = np.insert(_lookup(common, np.arange(len(common)), found.hashes.view(np.int64), -1), found.ptr[1:], -1)
+                at = np.flatnonzero(place >= 0)
+                key = place[at] * slots
+                parts.append(np.unique(np.concatenate([key + own[at], key + classes + own[at + 2]]), return_counts=True))
+                size += len(parts[-1][0])
+            if size > MERGE_AT // 2:
+                parts = [merge(parts)]
+                size = len(parts[0][0])
+                if size > MERGE_AT // 4:
+                    yield rows(*parts[0])
+                    parts, size = [], 0
+        if parts:
+            yield rows(*merge(parts))
+
+    return texts.select(text).mapInArrow(count, "word int, slot smallint, n long")
+
+
+def best_classes(counted: DataFrame, joint: np.ndarray, common_class: np.ndarray) -> DataFrame:
+    """``word`` and ``own``: the class whose members' neighbours are most like those of each word.
+
+    ``joint`` holds the class bigrams of the present classes. A word's own class counts
+    as if it had been seen there once more, so words with little to go by stay.
+    """
+    classes = len(joint)
+    before = np.log((joint + ADDED) / (joint + ADDED).sum(axis=0))
+    after = np.log((joint.T + ADDED) / (joint.T + ADDED).sum(axis=0))
+    # fit[slot, c]: log probability of the neighbour in ``slot``, given a word of class c.
+    fit_by_slot = np.vstack([before, after])
+    fit_by_slot[:, END_CLASS] = -np.inf
+    shared = counted.sparkSession.sparkContext.broadcast((fit_by_slot, common_class))
+
+    def choose(batches):
+        by_slot, present = shared.value
+        # Blocks of this table take memory only once a word of theirs is met.
+        total, met = np.zeros((len(present), 2 * classes)), np.zeros(len(present), bool)
+        for batch in batches:
+            word, slot, n = (c.to_numpy() for c in batch.columns)
+            np.add.at(total, (word, slot), n)
+            met[word] = True
+        met = np.flatnonzero(met)
+        for some in np.array_split(met, len(met) // 10_000 + 1):
+            gain = total[some] @ np.maximum(by_slot, -1e9)
+            gain[np.arange(len(some)), present[some]] += STAY
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(gain.argmax(axis=1))], names=["word", "own"])
+
+    return counted.repartition(F.floor(F.col("word") / WORD_BLOCK)).mapInArrow(choose, "word long, own long")
+
+
 def exchange(bigrams: np.ndarray, classes: int = 64, passes: int = 8) -> np.ndarray:
     """Class of each unit: move one unit at a time to the class that raises the likelihood most.
 
@@ -166,11 +266,21 @@ def exchange(bigrams: np.ndarray, classes: int = 64, passes: int = 8) -> np.ndar
     return own
 
 
-def fit(texts: DataFrame, text: str = "text", classes: int = 64, mixed: float = 0.95, common_words: int = COMMON_WORDS) -> ClassModel:
+def likelihood(joint: np.ndarray) -> float:
+    """Log likelihood of the corpus by its class bigrams, up to a term that is the same for all classes."""
+    def g(x):
+        return (x * np.log(np.maximum(x, 1))).sum()
+
+    return g(joint) - g(joint.sum(axis=0)) - g(joint.sum(axis=1))
+
+
+def fit(texts: DataFrame, text: str = "text", classes: int = 64, mixed: float = 0.95, common_words: int = COMMON_WORDS,
+        passes: int = 2) -> ClassModel:
     """Count all words and class bigrams of ``texts`` (null counts as empty) and cluster the words.
 
     The driver holds the ``common_words`` most frequent words at most, and a matrix of
-    fixed size. ``mixed`` is the weight of the class model against word frequencies.
+    fixed size. ``mixed`` is the weight of the class model against word frequencies. Up to
+    ``passes`` times all common words are moved at once, as long as the corpus gets likelier.
     """
     counts = stored(word_counts(texts, text), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -182,25 +292,36 @@ def fit(texts: DataFrame, text: str = "text", classes: int = 64, mixed: float =
         if total > common_words:
             break
         cut = row["level"]
-    common = (counts.where(level >= cut) if cut is not None else counts.limit(0)).select("word", "n").toPandas().sort_values("word")
+    common = (counts.where(level >= cut) if cut is not None else counts.limit(0)).toPandas().sort_values("word")
     top = common[common["word"] != END].sort_values(["n", "word"], ascending=[False, True])["word"].to_numpy()[:SINGLE_WORDS]
     single, single_unit = np.sort(top), np.argsort(top)
     bigrams = _bigrams(texts, text, single, single_unit)
     unit_class = exchange(bigrams, classes)
-
-    kinds = np.zeros(UNITS)
-    kinds[: len(top)] = 1
-    kinds[END_UNIT] = 1
-    singles = counts.sparkSession.createDataFrame([(int(x),) for x in [*top, END]], "word long")
-    for row in counts.join(F.broadcast(singles), "word", "left_anti").groupBy("ending").count().collect():
-        kinds[SINGLE_WORDS + row["ending"]] = row["count"]
     member = np.eye(classes)[unit_class]
-    joint, size, kinds = member.T @ bigrams @ member, bigrams.sum(axis=0) @ member, kinds @ member
+    joint = member.T @ bigrams @ member
+
+    known, ending_class = common["word"].to_numpy(), unit_class[SINGLE_WORDS:END_UNIT]
+    common_class = unit_class[_lookup(single, single_unit, known, SINGLE_WORDS + common["ending"].to_numpy())]
+    common_class[known == END] = END_CLASS
+    for _ in range(passes):
+        moved = best_classes(neighbours(texts, text, classes, known, common_class, ending_class), joint, common_class).toPandas()
+        changed = common_class.copy()
+        changed[moved["word"]] = moved["own"]
+        after = _class_bigrams(texts, text, classes, known, changed, ending_class)
+        if likelihood(after) <= likelihood(joint):
+            break
+        common_class, joint = changed, after
+
+    kinds = np.bincount(common_class, minlength=classes).astype(float)
+    kinds[END_CLASS] = 1
+    rest = counts.where(level < cut) if cut is not None else counts
+    for row in rest.where(F.col("word") != END).groupBy("ending").count().collect():
+        kinds[ending_class[row["ending"]]] += row["count"]
+    size = joint.sum(axis=0)
     share = (size + ADDED) / (size + ADDED).sum()
     follows = (joint + share) / (joint.sum(axis=1, keepdims=True) + 1)
     factor = mixed * follows / (size + ADDED * (kinds + 1)) + (1 - mixed) / (tokens + ADDED * (distinct + 1))
-    return ClassModel(counts, common["word"].to_numpy(), np.log10(common["n"].to_numpy() + ADDED), single, single_unit, unit_class,
-                      np.log10(factor), tokens, distinct)
+    return ClassModel(counts, known, np.log10(common["n"].to_numpy() + ADDED), common_class, ending_class, np.log10(factor), tokens, distinct)
 
 
 def score(docs: DataFrame, model: ClassModel, text: str = "text") -> DataFrame:
@@ -217,16 +338,16 @@ def score(docs: DataFrame, model: ClassModel, text: str = "text") -> DataFrame:
     zero = F.lit(0.0)
     schema = docs.select(*kept, F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), zero.alias("word_log"),
                          zero.alias("class_log"), F.array().cast("array<long>").alias("rare")).schema
-    arrays = (model.common, model.common_log, model.single, model.single_unit, model.unit_class, model.factor)
+    arrays = (model.common, model.common_log, model.common_class, model.ending_class, model.factor)
     shared = docs.sparkSession.sparkContext.broadcast(arrays)
 
     def run(batches):
-        common, common_log, single, single_unit, unit_class, factor = shared.value
+        common, common_log, common_class, ending_class, factor = shared.value
         for batch in sliced(batches):
             parts = []
             for found in words(batch.column(batch.schema.get_field_index(text))):
-                classes = unit_class[_units(found, single, single_unit)]
-                step = factor[np.concatenate([[unit_class[END_UNIT]], classes[:-1]]), classes]
+                classes = _classes(found, common, common_class, ending_class)
+                step = factor[np.concatenate([[END_CLASS], classes[:-1]]), classes]
                 token = np.insert(found.hashes.view(np.int64), found.ptr[1:], END)
                 logs = _lookup(common, common_log, token, np.nan)
                 starts = found.ptr[:-1] + np.arange(len(found.ptr) - 1)

@@ -1,6 +1,7 @@
 """Operators over whole tables against plain Python versions. All rows are made up for the tests."""
 
 import hashlib
+import itertools
 import math
 import random
 import zlib
@@ -8,10 +9,12 @@ from base64 import b32encode
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from spanlens.llm import chat_format, class_lm, jaccard_join, vector_search, warc_archive
+from spanlens.llm.words import words
 from spanlens.session import work_dir
 
 
@@ -118,6 +121,62 @@ def test_word_frequency_score_and_counts_equal_plain_sums(spark):
         assert row["score"] < 0
 
 
+def word_classes(model, texts):
+    """The model's class of every word of ``texts``."""
+    kinds = sorted({w for t in texts for w in split(t)})
+    (found,) = words(pa.array([" ".join(kinds)]))
+    return dict(zip([*kinds, None], class_lm._classes(found, model.common, model.common_class, model.ending_class).tolist(), strict=True))
+
+
+@pytest.mark.parametrize("common_words", [20, 1000])
+def test_class_score_equals_plain_sums(spark, common_words):
+    draw = random.Random(4)
+    texts = [None, "", "Two two TWO"] + [" ".join(f"{draw.choice('abc')}{int(draw.paretovariate(0.8)) % 90}" for _ in range(draw.randint(1, 60))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = class_lm.fit(docs, classes=6, common_words=common_words)
+    own = word_classes(model, texts)
+    count = Counter(w for t in texts for w in [*split(t), None])
+    follow = Counter(pair for t in texts for pair in itertools.pairwise([0, *(own[w] for w in split(t)), 0]))
+    size, kinds, total = Counter(), Counter(own[w] for w in count), sum(count.values())
+    for word, n in count.items():
+        size[own[word]] += n
+    for row in class_lm.score(docs, model).collect():
+        want, last = 0.0, 0
+        for word in [*split(texts[row["doc_id"]]), None]:
+            c = own[word]
+            share = (size[c] + 0.1) / (total + 0.6)
+            after = (follow[last, c] + share) / (sum(follow[last, k] for k in range(6)) + 1)
+            want += math.log10((count[word] + 0.1) * (0.95 * after / (size[c] + 0.1 * (kinds[c] + 1)) + 0.05 / (total + 0.1 * (len(count) + 1))))
+            last = c
+        assert row["score"] == pytest.approx(want)
+
+
+def test_neighbours_of_words_equal_plain_counts_and_move_words(spark):
+    # "x" words stand between "left" and "right", "y" words between "right" and "left".
+    texts = [f"left x{i % 7} right y{i % 5} left" for i in range(70)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    names = sorted({w for t in texts for w in t.split()})
+    (found,) = words(pa.array([" ".join(names)]))
+    order = np.argsort(found.hashes.view(np.int64))
+    known, names = found.hashes.view(np.int64)[order], [names[i] for i in order]
+    own = np.array([{"l": 1, "r": 2, "x": 3, "y": 4}[w[0]] for w in names])
+    own[names.index("x3")] = 4
+    assigned = (known, own, np.ones(class_lm.ENDINGS, np.int64))
+    counted = class_lm.neighbours(docs, "text", 5, *assigned)
+    plain = Counter()
+    for text in texts:
+        place = [names.index(w) for w in text.split()]
+        row = [0, *own[place].tolist(), 0]
+        for i, p in enumerate(place):
+            plain[p, row[i]] += 1
+            plain[p, 5 + row[i + 2]] += 1
+    assert {(r["word"], r["slot"]): r["n"] for r in counted.groupBy("word", "slot").agg(F.sum("n").alias("n")).collect()} == plain
+    joint = class_lm._class_bigrams(docs, "text", 5, *assigned)
+    assert joint.sum() == sum(len(t.split()) + 1 for t in texts)
+    moved = {names[r["word"]]: r["own"] for r in class_lm.best_classes(counted, joint, own).collect()}
+    assert {moved[f"x{i}"] for i in range(7)} == {3} and {moved[f"y{i}"] for i in range(5)} == {4}
+
+
 def test_classes_predict_held_out_text_better_than_frequencies(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 10 == 0).alias("out"))
     scored = class_lm.score(docs, class_lm.fit(docs.where("not out"))).where("out")
