@@ -49,12 +49,12 @@ class ClassModel:
     distinct: int
 
 
-def endings(found: Words) -> np.ndarray:
-    """A number for the last three bytes of each word, or fewer if it is shorter."""
-    tail = np.zeros(len(found.ends), np.uint64)
-    before = np.concatenate([[0], found.ends[:-1]])[: len(found.ends)]
+def endings(found: Words, some: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """A number for the last three bytes of each word (or of ``some``), or fewer if it is shorter."""
+    ends, before = found.ends[some], np.concatenate([[0], found.ends[:-1]])[: len(found.ends)][some]
+    tail = np.zeros(len(ends), np.uint64)
     for back in (1, 2, 3):
-        at = found.ends - back
+        at = ends - back
         byte = found.data[np.maximum(at, 0)]
         byte = np.where((byte >= 65) & (byte <= 90), byte + 32, byte)
         # What lies before a word is white space or belongs to the word before.
@@ -76,10 +76,12 @@ def _units(found: Words, single: np.ndarray, single_unit: np.ndarray) -> np.ndar
     return np.insert(units, found.ptr[1:], END_UNIT)
 
 
-def _classes(found: Words, common: np.ndarray, common_class: np.ndarray, ending_class: np.ndarray) -> np.ndarray:
-    """Classes of all tokens of the texts, each text closed by the end token."""
-    own = _lookup(common, common_class, found.hashes.view(np.int64), ending_class[endings(found)])
-    return np.insert(own, found.ptr[1:], END_CLASS)
+def _classes(found: Words, common: np.ndarray, common_class: np.ndarray, ending_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places among the common words (-1 for others) and classes of all tokens, each text closed by the end token."""
+    place = _lookup(common, np.arange(len(common)), found.hashes.view(np.int64), -1)
+    own, rare = np.append(common_class, END_CLASS)[place], np.flatnonzero(place < 0)
+    own[rare] = ending_class[endings(found, rare)]
+    return np.insert(place, found.ptr[1:], -1), np.insert(own, found.ptr[1:], END_CLASS)
 
 
 def word_counts(texts: DataFrame, text: str) -> DataFrame:
@@ -135,7 +137,7 @@ def _class_bigrams(texts: DataFrame, text: str, classes: int, *assigned: np.ndar
         total = np.zeros(classes * classes, np.int64)
         for batch in sliced(batches):
             for found in words(batch.column(0)):
-                own = np.concatenate([[END_CLASS], _classes(found, *shared.value)])
+                own = np.concatenate([[END_CLASS], _classes(found, *shared.value)[1]])
                 total += np.bincount(own[:-1] * classes + own[1:], minlength=len(total))
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["pair", "n"])
@@ -165,12 +167,11 @@ def neighbours(texts: DataFrame, text: str, classes: int, *assigned: np.ndarray)
                                           names=["word", "slot", "n"])
 
     def count(batches):
-        common = shared.value[0]
         parts, size = [], 0
         for batch in sliced(batches):
             for found in words(batch.column(0)):
-                own = np.concatenate([[END_CLASS], _classes(found, *shared.value), [END_CLASS]])
-                place = np.insert(_lookup(common, np.arange(len(common)), found.hashes.view(np.int64), -1), found.ptr[1:], -1)
+                place, own = _classes(found, *shared.value)
+                own = np.concatenate([[END_CLASS], own, [END_CLASS]])
                 at = np.flatnonzero(place >= 0)
                 key = place[at] * slots
                 parts.append(np.unique(np.concatenate([key + own[at], key + classes + own[at + 2]]), return_counts=True))
@@ -343,13 +344,14 @@ def score(docs: DataFrame, model: ClassModel, text: str = "text") -> DataFrame:
 
     def run(batches):
         common, common_log, common_class, ending_class, factor = shared.value
+        logs_by_place, end_log = np.append(common_log, np.nan), _lookup(common, common_log, np.array([END]), np.nan)
         for batch in sliced(batches):
             parts = []
             for found in words(batch.column(batch.schema.get_field_index(text))):
-                classes = _classes(found, common, common_class, ending_class)
+                place, classes = _classes(found, common, common_class, ending_class)
                 step = factor[np.concatenate([[END_CLASS], classes[:-1]]), classes]
                 token = np.insert(found.hashes.view(np.int64), found.ptr[1:], END)
-                logs = _lookup(common, common_log, token, np.nan)
+                logs = np.where(token == END, end_log, logs_by_place[place])
                 starts = found.ptr[:-1] + np.arange(len(found.ptr) - 1)
                 rare = np.isnan(logs)
                 n_rare = np.add.reduceat(rare.astype(np.int64), starts)

@@ -125,7 +125,7 @@ def word_classes(model, texts):
     """The model's class of every word of ``texts``."""
     kinds = sorted({w for t in texts for w in split(t)})
     (found,) = words(pa.array([" ".join(kinds)]))
-    return dict(zip([*kinds, None], class_lm._classes(found, model.common, model.common_class, model.ending_class).tolist(), strict=True))
+    return dict(zip([*kinds, None], class_lm._classes(found, model.common, model.common_class, model.ending_class)[1].tolist(), strict=True))
 
 
 @pytest.mark.parametrize("common_words", [20, 1000])
