@@ -5,7 +5,8 @@ the smallest hash among the shorter strings inside it, so equal passages have eq
 marks wherever they stand. Neighbouring starts with the same mark form one string:
 
 1. Equal strings are merged; only the first one is a candidate for new text.
-2. Strings that share a mark meet in one shard. Its suffix array brings equal passages
+2. Strings that share a mark meet in one shard, and so does a string that has its mark
+   in two places, such as a row of dashes. The shard's suffix array brings equal passages
    together, and common prefixes of ``length`` bytes or more show which ones repeat.
 3. A mark with very many strings, such as a phrase that opens every page, would fill a
    shard. Its passages are compared by their hashes instead, spread over all tasks.
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,13 +75,19 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def marked_strings(data: np.ndarray, length: int, mark_bytes: int) -> tuple[np.ndarray, ...]:
-    """mark, digest, start and stop (of the passages' starts) of every different string of one text, where it stands first."""
+    """mark, digest, start and stop (of the passages' starts) of every different string of one text, where it stands first.
+
+    The last column tells whether the mark stands in the string more than once. Only then
+    can the string hold a passage twice.
+    """
+    width = length - mark_bytes + 1
     found = []
     for first in range(0, max(1, len(data) - length + 1), SEGMENT):
         if len(data) < length:
-            return tuple(np.zeros(0, np.int64) for _ in range(4))
+            return tuple(np.zeros(0, np.int64) for _ in range(4)) + (np.zeros(0, bool),)
         hashes = Hashes(data[first:first + SEGMENT + length - 1])
-        marks = _smallest(hashes.of_length(mark_bytes), length - mark_bytes + 1)
+        grams = hashes.of_length(mark_bytes)
+        marks = _smallest(grams, width)
         new = np.append(True, marks[1:] != marks[:-1])
         start = np.flatnonzero(new)
         size = np.diff(start, append=len(marks))
@@ -88,26 +96,33 @@ def marked_strings(data: np.ndarray, length: int, mark_bytes: int) -> tuple[np.n
         start = np.flatnonzero(new)
         stop = np.append(start[1:], len(marks))
         digest = hashes.between(start, stop + length - 1) + mix((stop - start).astype(np.uint64))
-        found.append((marks[start].view(np.int64), digest.view(np.int64), start + first, stop + first))
-    mark, digest, start, stop = (np.concatenate(column) for column in zip(*found))
-    _, first = np.unique(mark + digest, return_index=True)
-    return mark[first], digest[first], start[first], stop[first]
+        mark = marks[start]
+        # Half of each hash will do here: a chance match only sends a string to the search.
+        windows = sliding_window_view(grams.astype(np.uint32), width)
+        short = mark.astype(np.uint32)[:, None]
+        leftmost = start + (windows[start] == short).argmax(1)
+        rightmost = stop + width - 2 - (windows[stop - 1] == short)[:, ::-1].argmax(1)
+        found.append((mark.view(np.int64), digest.view(np.int64), start + first, stop + first, leftmost < rightmost))
+    columns = [np.concatenate(column) for column in zip(*found)]
+    _, first = np.unique(columns[0] + columns[1], return_index=True)
+    return tuple(column[first] for column in columns)
 
 
 def _first_strings(docs: DataFrame, length: int, mark_bytes: int) -> DataFrame:
-    """Every different string with its first place: mark, doc_id, start, stop."""
+    """Every different string with its first place: mark, doc_id, start, stop, and whether its mark comes ``again`` inside it."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             found = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
                 columns = marked_strings(np.frombuffer(text or b"", np.uint8), length, mark_bytes)
                 found.append((*columns, np.full(len(columns[0]), doc_id, np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["mark", "digest", "start", "stop", "doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["mark", "digest", "start", "stop", "again", "doc_id"])
 
-    strings = docs.mapInArrow(find, "mark long, digest long, start long, stop long, doc_id long")
+    strings = docs.mapInArrow(find, "mark long, digest long, start long, stop long, again boolean, doc_id long")
     # A document lists a string once, so the smallest id alone decides.
     return strings.groupBy("mark", "digest").agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"), F.min_by("stop", "doc_id").alias("stop")).drop("digest")
+        F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"), F.min_by("stop", "doc_id").alias("stop"),
+        F.max("again").alias("again")).drop("digest")
 
 
 def _lists(column: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
@@ -233,7 +248,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, mark_bytes: int = MARK
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = docs.where("doc_id is not null")
     first = stored(_first_strings(known, length, mark_bytes), "strings")
-    marks = first.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
+    marks = first.groupBy("mark").agg(F.count("*").alias("n"), F.max("again").alias("twice")).where("n > 1 or twice")
     shared = first.join(marks, "mark").withColumn("crowded", F.col("n") > crowd)
     pieces = stored(_cut(known, shared, length), "pieces")
     crowded = pieces.where("crowded")

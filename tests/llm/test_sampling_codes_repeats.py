@@ -168,3 +168,10 @@ def test_repeated_rows_and_missing_ids_stay(spark):
     found = sorted((r.doc_id or 0, r.n_removed) for r in suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert found == [(0, 0), (1, 0), (1, 0), (2, len(text))]
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_text_that_repeats_only_itself_loses_the_copies(spark):
+    docs = [(1, "start " + "-" * 150 + " end"), (2, "left alone " + "Yes and no. " * 20), (3, "*" * 100)]
+    found = suffix_dedup.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept) for r in found} == plain_kept(docs, 100)
+    assert {r.doc_id: r.n_removed for r in found} == {1: 149, 2: 229, 3: 0}
