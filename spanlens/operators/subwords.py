@@ -10,12 +10,13 @@ pieces, label alignment and padding are JVM array expressions.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanlens.functions import rules
+from spanlens.functions.arrays import row_function
 
 _CACHE_LIMIT = 500_000
 
@@ -68,14 +69,13 @@ def word_pieces_udf(spark, vocab: dict[str, int]):
     shared = spark.sparkContext.broadcast(vocab)
     state: dict[str, WordPiece] = {}
 
-    @F.pandas_udf(T.ArrayType(T.ArrayType(T.IntegerType())))
-    def pieces(words: pd.Series) -> pd.Series:
+    def pieces(words: pa.Array) -> pa.Array:
         wp = state.get("wp")
         if wp is None:
             wp = state["wp"] = WordPiece(shared.value)
-        return pd.Series([[wp.split(w) for w in ws] if ws is not None else [] for ws in words])
+        return pa.array([[wp.split(w) for w in ws or []] for ws in words.to_pylist()], pa.list_(pa.list_(pa.int32())))
 
-    return pieces
+    return row_function(pieces, T.ArrayType(T.ArrayType(T.IntegerType())))
 
 
 def encode_column(pieces_per_word: Column, label_ids: Column | None, max_length: int = rules.MAX_SEQUENCE) -> Column:

@@ -3,10 +3,11 @@
 import random
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spanlens.functions.arrays import longest_first, positions, round_even, span_tags
+from spanlens.functions.arrays import each_row, longest_first, positions, round_even, row_function, span_tags
 from spanlens.operators import cleaning, metrics
 
 
@@ -69,3 +70,12 @@ def test_found_spans_against_gold(spark):
     assert rows == {"A": (2, None, 1, None, 0.5, None), "B": (1, None, 0, None, 0.0, None), "ALL": (3, 4, 1, 0.25, 1 / 3, pytest.approx(2 / 7))}
     nothing = metrics.span_comparison(gold.limit(0), found.limit(0), ["d", "start", "end"]).collect()
     assert [tuple(r) for r in nothing] == [("ALL", 0, 0, 0, 0.0, 0.0, 0.0)]
+
+
+def test_row_functions_get_few_rows_at_a_time(spark):
+    def seen(lists: pa.Array, numbers: pa.Array) -> pa.Array:
+        return pa.array([len(lists) * 1000 + int(values.sum()) - number for values, number in zip(each_row(lists), numbers.to_pylist())], pa.int64())
+
+    rows = spark.range(0, 300, 1, 1).select("id", F.array("id", F.lit(1)).alias("numbers"))
+    found = [r[0] for r in rows.select(row_function(seen, "long", 2)("numbers", "id")).collect()]
+    assert found == [64_001] * 256 + [44_001] * 44
