@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spanlens.functions.arrays import row_function
 from spanlens.functions.text import assemble_text, token_arrays, tokenize_text
 
 TASK_TERMS = 500_000
@@ -69,7 +70,7 @@ def prepared_terms(terms: DataFrame, limit: int | None = None) -> Callable[[Colu
         return pa.ListArray.from_arrays(pa.array(ends_at, pa.int32()), matches)
 
     # Non-deterministic only so that the optimizer never copies the call: each text is matched once.
-    return F.arrow_udf(found, FOUND_TYPE).asNondeterministic()
+    return row_function(found, FOUND_TYPE).asNondeterministic()
 
 
 def _joined_matches(docs: DataFrame, terms: DataFrame, text_col: str) -> DataFrame:
@@ -117,15 +118,15 @@ def _likely_terms(terms: DataFrame) -> Callable[[Column], Column]:
                         rows[-1].append({"start": starts[i], "end": ends[i + n - 1], "term": phrase, "match_text": text[starts[i]:ends[i + n - 1]]})
         return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("term", pa.string()), ("match_text", pa.string())])))
 
-    return F.arrow_udf(found, "array<struct<start:int,end:int,term:string,match_text:string>>").asNondeterministic()
+    return row_function(found, "array<struct<start:int,end:int,term:string,match_text:string>>").asNondeterministic()
 
 
-def match_dictionary(docs: DataFrame, terms: DataFrame, keys: list[str], text_col: str = "text",
-                     prepared: Callable[[Column], Column] | None = None) -> DataFrame:
-    """Every whole-token, case-insensitive occurrence of a term.
+def match_lists(docs: DataFrame, terms: DataFrame, keys: list[str], text_col: str = "text",
+                prepared: Callable[[Column], Column] | None = None) -> DataFrame:
+    """``keys`` and the matches of each text as one list, ``found``, with the columns of ``match_dictionary``.
 
-    Returns ``keys`` plus start, end (code points), match_text (original case),
-    match_type and the term. Overlapping and nested occurrences are all kept.
+    Texts without a match may be missing. On a stream with a dictionary too large for the
+    tasks every match comes in a list of its own.
     """
     matcher = prepared or prepared_terms(terms)
     docs = docs.select(*keys, F.col(text_col).alias("_text"))
@@ -133,14 +134,25 @@ def match_dictionary(docs: DataFrame, terms: DataFrame, keys: list[str], text_co
         found = docs.withColumn("_found", matcher(F.col("_text")))
     elif docs.isStreaming:
         likely = docs.select(*keys, _likely_terms(terms)(F.col("_text")).alias("_found")).select(*keys, F.inline("_found"))
-        return likely.join(terms.select("term", F.col("type").alias("match_type")), "term").select(*keys, "start", "end", "match_text", "match_type", "term")
+        matches = likely.join(terms.select("term", F.col("type").alias("match_type")), "term")
+        return matches.select(*keys, F.array(F.struct("start", "end", "match_text", "match_type", "term")).alias("found"))
     else:
         found = _joined_matches(docs, terms, "_text")
     # Texts are cut inside the row, so the rows of single matches don't carry them.
     cut = F.transform("_found", lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), F.substring(F.col("_text"), m["start"] + 1, m["end"] - m["start"]).alias("match_text"),
         m["type"].alias("match_type"), m["term"].alias("term")))
-    return found.select(*keys, cut.alias("_found")).select(*keys, F.inline("_found"))
+    return found.select(*keys, cut.alias("found"))
+
+
+def match_dictionary(docs: DataFrame, terms: DataFrame, keys: list[str], text_col: str = "text",
+                     prepared: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Every whole-token, case-insensitive occurrence of a term.
+
+    Returns ``keys`` plus start, end (code points), match_text (original case),
+    match_type and the term. Overlapping and nested occurrences are all kept.
+    """
+    return match_lists(docs, terms, keys, text_col, prepared).select(*keys, F.inline("found"))
 
 
 def dictionary_match(documents: DataFrame, terms: DataFrame) -> DataFrame:
@@ -167,6 +179,16 @@ def flatten_entities(decoded: DataFrame, terms: DataFrame, prepared=None) -> Dat
     )
 
 
+def article_matches(decoded: DataFrame, terms: DataFrame, prepared=None) -> DataFrame:
+    """The rows of ``flatten_entities`` with the matches of an article row as one list, ``entities``.
+
+    Title and abstract are there once for each article row instead of once for each match.
+    """
+    keys = ["partition", "offset", "pmid", "title", "abstract"]
+    entities = F.transform("found", lambda m: F.struct(m["match_text"].alias("text"), m["match_type"].alias("type"), m["start"].alias("start"), m["end"].alias("end")))
+    return match_lists(assemble_articles(decoded), terms, keys, prepared=prepared).where(F.size("found") > 0).select(*keys, entities.alias("entities"))
+
+
 def utc_date_string(ts, spark) -> "F.Column":
     """The UTC calendar date of a timestamp as yyyy-MM-dd, whatever the session zone."""
     zone = spark.conf.get("spark.sql.session.timeZone")
@@ -182,14 +204,16 @@ def stamp_archive_rows(flat: DataFrame, ts=None) -> DataFrame:
 
 def entities_per_article(stamped: DataFrame) -> DataFrame:
     """Per (pmid, title, abstract): every match of every delivery, in (start, end) order,
-    and the latest stamp."""
-    grouped = stamped.groupBy("pmid", "title", "abstract").agg(
-        F.array_sort(F.collect_list(F.struct(
-            F.col("entity.start").alias("s"), F.col("entity.end").alias("e"),
-            F.col("entity_text").alias("text"), F.col("entity_type").alias("type"),
-        ))).alias("ents"),
-        F.max("timestamp").alias("timestamp"),
-    )
+    and the latest stamp.
+
+    Takes stamped rows of ``article_matches``, or of ``flatten_entities``. The latter carry
+    title and abstract with every match, so they take far more room on the way to their group.
+    """
+    lists = F.col("entities") if "entities" in stamped.columns else F.array("entity")
+    rows = stamped.select("pmid", "title", "abstract", "timestamp", F.transform(lists, lambda m: F.struct(
+        m["start"].alias("s"), m["end"].alias("e"), m["text"].alias("text"), m["type"].alias("type"))).alias("ents"))
+    grouped = rows.groupBy("pmid", "title", "abstract").agg(
+        F.array_sort(F.flatten(F.collect_list("ents"))).alias("ents"), F.max("timestamp").alias("timestamp"))
     return grouped.select(
         "pmid", "title", "abstract",
         F.transform("ents", lambda x: F.struct(x["text"].alias("text"), x["type"].alias("type"))).alias("extracted_entities"),
@@ -205,8 +229,8 @@ def delivered_entities(decoded: DataFrame, terms: DataFrame, ts=None) -> DataFra
     """
     articles = decoded.groupBy("pmid", "title", "abstract").agg(F.count(F.lit(1)).cast("int").alias("deliveries"))
     keys = ["pmid", "title", "abstract", "deliveries"]
-    found = match_dictionary(assemble_articles(articles), terms, keys)
-    lists = found.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("start", "end", "match_text", "match_type"))).alias("ents"))
+    found = match_lists(assemble_articles(articles), terms, keys).where(F.size("found") > 0)
+    lists = found.select(*keys, F.array_sort("found").alias("ents"))
     repeated = F.flatten(F.transform("ents", lambda m: F.array_repeat(
         F.struct(m["match_text"].alias("text"), m["match_type"].alias("type")), F.col("deliveries"))))
     stamp = F.current_timestamp() if ts is None else F.lit(ts).cast("timestamp")

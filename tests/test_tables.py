@@ -84,3 +84,15 @@ def test_raw_text_is_split_over_tasks_in_file_order(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [r.block for r in rows] == blocks
     assert len({r.block_id for r in rows}) == 300 and [r.file_name for r in rows] == ["a.txt"] * 200 + ["b.txt"] * 100
+
+
+def test_matches_of_an_article_stay_in_its_row(spark):
+    terms = spark.createDataFrame([("heart", 1, "ENTITY"), ("heart failure", 2, "ENTITY")], "term string, n_tokens int, type string")
+    decoded = spark.createDataFrame([(0, i, "1", "Heart failure", "of the heart") for i in range(2)] + [(0, 2, "2", "None", "here")],
+                                    "partition int, offset long, pmid string, title string, abstract string")
+    at = "2024-01-01 00:00:00"
+    nested, flat = matching.article_matches(decoded, terms), matching.flatten_entities(decoded, terms)
+    assert (nested.count(), flat.count()) == (2, 6)
+    lists = [matching.entities_per_article(matching.stamp_archive_rows(rows, at)).collect() for rows in (nested, flat)]
+    assert lists[0] == lists[1] == matching.delivered_entities(decoded, terms, at).collect()
+    assert [e.text for e in lists[0][0].extracted_entities] == ["Heart"] * 2 + ["Heart failure"] * 2 + ["heart"] * 2
