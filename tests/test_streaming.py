@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from spanlens.operators import matching
+from spanlens.session import side_by_side
 from spanlens.sources import messages
 from spanlens.sources.dictionary import dictionary_load
 from spanlens.streaming import enrich
@@ -72,3 +73,33 @@ def test_service_restart_neither_loses_nor_doubles(spark, data_root):
         return sorted(str(r.b) for r in df.select(F.from_json(F.col("value").cast("string"), body).alias("b")).collect())
 
     assert decoded(latest) == decoded(expected)
+
+
+def test_archive_is_written_without_sorting_its_rows(spark, data_root, monkeypatch):
+    env, terms = _inputs(spark, data_root)
+    base = tempfile.mkdtemp(prefix="spanlens-test-")
+    paths = enrich.ServicePaths(f"{base}/topic", f"{base}/enriched", f"{base}/archive", f"{base}/ck/topic", f"{base}/ck/archive")
+    enrich.publish_envelopes(env, paths.topic, segments=2)
+    setting, seen, start = "spark.sql.maxConcurrentOutputFileWriters", [], enrich.start_archive_sink
+
+    def watched(stamped, *args, **kw):
+        seen.append(int(stamped.sparkSession.conf.get(setting)))
+        return start(stamped, *args, **kw)
+
+    monkeypatch.setattr(enrich, "start_archive_sink", watched)
+    enrich.run_service(spark, paths, terms, "availableNow")
+    assert seen[0] > 0
+    assert int(spark.conf.get(setting)) == 0
+    assert enrich.read_archive(spark, paths.archive).count() == matching.flatten_entities(messages.decode_articles(env), terms).count()
+
+
+def test_more_folders_than_writers_lose_no_row(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        own = side_by_side(spark, folders=2)
+        assert own.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    out = tempfile.mkdtemp(prefix="spanlens-test-") + "/out"
+    own.range(1000).withColumn("kind", F.col("id") % 7).write.partitionBy("kind").parquet(out)
+    assert {(r.id, r.kind) for r in spark.read.parquet(out).collect()} == {(i, i % 7) for i in range(1000)}
