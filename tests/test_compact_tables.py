@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from spanlens.plans import stream_jobs
+from spanlens.plans import jobs, stream_jobs
 
 
 def _codec(df, path):
@@ -14,7 +14,8 @@ def _codec(df, path):
     return pq.ParquetFile(part).metadata.row_group(0).column(0).compression
 
 
-@pytest.mark.parametrize("job", [stream_jobs.stream_match, stream_jobs.stream_archive_sink, stream_jobs.stream_replay_from_offsets])
+@pytest.mark.parametrize("job", [
+    jobs.flatten_entities, stream_jobs.stream_match, stream_jobs.stream_archive_sink, stream_jobs.stream_replay_from_offsets])
 def test_matches_are_written_with_zstandard(spark, data_root, tmp_path, job):
     assert _codec(job(spark, os.path.join(data_root, "sf0.001")), tmp_path / "out") == "ZSTD"
 
