@@ -15,7 +15,7 @@ def _codec(df, path):
 
 
 @pytest.mark.parametrize("job", [
-    jobs.flatten_entities, stream_jobs.stream_match, stream_jobs.stream_archive_sink, stream_jobs.stream_replay_from_offsets])
+    jobs.flatten_entities, jobs.stamp_archive_rows, stream_jobs.stream_match, stream_jobs.stream_archive_sink, stream_jobs.stream_replay_from_offsets])
 def test_matches_are_written_with_zstandard(spark, data_root, tmp_path, job):
     assert _codec(job(spark, os.path.join(data_root, "sf0.001")), tmp_path / "out") == "ZSTD"
 
